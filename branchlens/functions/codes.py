@@ -91,7 +91,11 @@ def fee_category(
     A known tier gives its label; any other number gives ``Lainnya (Rp<n>)``
     with the amount truncated and comma-grouped; anything else ``Lainnya``.
     """
-    x = fee_number(c)
+    return fee_category_of(fee_number(c), tiers)
+
+
+def fee_category_of(x: Column, tiers: Mapping[int, str] = defaults.FEE_CATEGORIES) -> Column:
+    """``fee_category`` of a fee already parsed by ``fee_number``."""
     whole = F.when(F.abs(x) < _LONG_LIMIT, F.format_number(x.cast("long"), 0)).otherwise(
         F.format_number(x, 0)
     )

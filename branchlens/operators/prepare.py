@@ -11,20 +11,37 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from branchlens import defaults
 from branchlens.functions.codes import (
-    branch_name,
-    clean_code,
-    fee_category,
-    grade_name,
+    fee_category_of,
+    fee_number,
+    lookup,
     payment_status,
+    strip_space,
 )
 
+_BRANCH_KEY = "_branch_key"
+_FEE = "_fee"
+_GRADE_KEY = "_grade_key"
 
-def _add(df: DataFrame, derived: dict[str, tuple[str, Column]]) -> DataFrame:
+
+def _add(df: DataFrame, keys: dict[str, tuple[str, Column]], derived: dict[str, tuple[str, Column]]) -> DataFrame:
+    """Add ``derived`` columns whose source column exists.
+
+    Cleaned keys are computed in a projection of their own first, so each is
+    evaluated once per row however many times the lookups refer to it.
+    """
+    present = {name: expr for name, (source, expr) in keys.items() if source in df.columns}
+    out = df.withColumns(present) if present else df
     cols = {name: expr for name, (source, expr) in derived.items() if source in df.columns}
-    return df.withColumns(cols) if cols else df
+    out = out.withColumns(cols) if cols else out
+    return out.drop(*present)
+
+
+def _branch(branches: Mapping[str, str]) -> Column:
+    return lookup(F.col(_BRANCH_KEY), branches)
 
 
 def prepare_transactions(
@@ -34,9 +51,12 @@ def prepare_transactions(
 ) -> DataFrame:
     """Payments plus branch name, academic year and fee category."""
     return _add(trx, {
-        "branch": ("branch_code", branch_name("branch_code", branches)),
-        "academic_year": ("year_code", clean_code("year_code")),
-        "category": ("form_fee", fee_category("form_fee", tiers)),
+        _BRANCH_KEY: ("branch_code", strip_space("branch_code")),
+        _FEE: ("form_fee", fee_number("form_fee")),
+    }, {
+        "branch": ("branch_code", _branch(branches)),
+        "academic_year": ("year_code", strip_space("year_code")),
+        "category": ("form_fee", fee_category_of(F.col(_FEE), tiers)),
     })
 
 
@@ -48,10 +68,14 @@ def prepare_students(
 ) -> DataFrame:
     """Student rows plus branch, academic year, category, grade and payment status."""
     return _add(stu, {
-        "branch": ("branch_code", branch_name("branch_code", branches)),
-        "academic_year": ("year_code", clean_code("year_code")),
-        "category": ("form_fee", fee_category("form_fee", tiers)),
-        "grade": ("grade_code", grade_name("grade_code", grades)),
+        _BRANCH_KEY: ("branch_code", strip_space("branch_code")),
+        _FEE: ("form_fee", fee_number("form_fee")),
+        _GRADE_KEY: ("grade_code", F.upper(strip_space("grade_code"))),
+    }, {
+        "branch": ("branch_code", _branch(branches)),
+        "academic_year": ("year_code", strip_space("year_code")),
+        "category": ("form_fee", fee_category_of(F.col(_FEE), tiers)),
+        "grade": ("grade_code", lookup(F.col(_GRADE_KEY), grades)),
         "payment_status": ("balance", payment_status("balance")),
     })
 
@@ -60,4 +84,8 @@ def prepare_discounts(
     dis: DataFrame, branches: Mapping[str, str] = defaults.BRANCH_NAMES
 ) -> DataFrame:
     """Discount grants plus branch name."""
-    return _add(dis, {"branch": ("branch_code", branch_name("branch_code", branches))})
+    return _add(
+        dis,
+        {_BRANCH_KEY: ("branch_code", strip_space("branch_code"))},
+        {"branch": ("branch_code", _branch(branches))},
+    )

@@ -1,7 +1,7 @@
 """Refresh of all seven dashboard tabs for one selection.
 
-The three prepared tables are written once (partitioned by academic year)
-and every report then reads them back, so the cleaning runs once per refresh
+The three prepared tables are written once (partitioned by academic year,
+with only the columns the reports read) and every report then reads them back, so the cleaning runs once per refresh
 and a year selection reads only its partition. The result is one long table:
 ``(tab, report, row)`` with each report row encoded as JSON text.
 """
@@ -30,6 +30,17 @@ from branchlens.selection import Selection
 from branchlens.workdir import run_folder
 
 
+# Columns the tab reports read from each prepared table.
+REPORT_COLUMNS = {
+    "transactions": ["academic_year", "branch", "category", "amount", "paid_at", "payment_method"],
+    "students": [
+        "academic_year", "branch", "district", "village", "school", "grade", "category",
+        "payment_status", "student_no", "package_fee", "total_paid", "balance",
+    ],
+    "discounts": ["branch", "discount_name", "discount_amount"],
+}
+
+
 def tab_reports(p: Prepared, sel: Selection) -> list[tuple[str, str, DataFrame]]:
     """Every report of the seven tabs as ``(tab, report, frame)``."""
     trx = sel.transactions(p.transactions)
@@ -94,8 +105,8 @@ def dashboard_refresh(
     stored = {}
     for name, df in (("transactions", raw.transactions), ("students", raw.students), ("discounts", raw.discounts)):
         path = os.path.join(base, name)
-        write_prepared(df, path)
-        stored[name] = read_prepared(spark, path, df.columns, year if name != "discounts" else None)
-    full_students = read_prepared(spark, os.path.join(base, "students"), raw.students.columns)
+        write_prepared(df.select(*REPORT_COLUMNS[name]), path)
+        stored[name] = read_prepared(spark, path, REPORT_COLUMNS[name], year if name != "discounts" else None)
+    full_students = read_prepared(spark, os.path.join(base, "students"), REPORT_COLUMNS["students"])
     p = Prepared(stored["transactions"], full_students, stored["discounts"])
     return refresh(p, sel)

@@ -27,9 +27,11 @@ def year_key(year: F.Column) -> F.Column:
 def write_prepared(df: DataFrame, path: str) -> None:
     """Write a prepared table, partitioned by academic year when it has one."""
     if "academic_year" in df.columns:
-        df.withColumn(YEAR_KEY, year_key(F.col("academic_year"))).write.mode("overwrite").partitionBy(
-            YEAR_KEY
-        ).parquet(path)
+        # REBALANCE lets adaptive execution split a large year into several
+        # evenly sized files and merge small ones, instead of one file per
+        # year and input task.
+        keyed = df.withColumn(YEAR_KEY, year_key(F.col("academic_year"))).hint("rebalance", YEAR_KEY)
+        keyed.write.mode("overwrite").partitionBy(YEAR_KEY).parquet(path)
     else:
         df.write.mode("overwrite").parquet(path)
 
