@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,13 +45,22 @@ def _run(query) -> None:
         raise query.exception()
 
 
+def _result(spark: SparkSession, state: str, empty: DataFrame) -> DataFrame:
+    """The result table, or ``empty`` when no batch has run yet."""
+    try:
+        return spark.read.parquet(os.path.join(state, "result"))
+    except AnalysisException:
+        return empty
+
+
 def streaming_payment_status(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Receivables per year, branch and district kept current from the
     student rows streaming in; returns the result table."""
     state = state_dir or run_folder(spark, "streaming_payment_status")
     counts = payment_status_counts(read_table_stream(spark, tables_dir, "enrollments"))
     _run(start_report_stream(counts, state, with_status_shares))
-    return spark.read.parquet(os.path.join(state, "result"))
+    empty = with_status_shares(payment_status_counts(spark.createDataFrame([], RAW_TABLES["enrollments"])))
+    return _result(spark, state, empty)
 
 
 def streaming_revenue_by_day(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -59,7 +69,7 @@ def streaming_revenue_by_day(spark: SparkSession, tables_dir: str, state_dir: st
     state = state_dir or run_folder(spark, "streaming_revenue_by_day")
     counts = revenue_by_day_counts(read_table_stream(spark, tables_dir, "payments"))
     _run(start_report_stream(counts, state))
-    return spark.read.parquet(os.path.join(state, "result"))
+    return _result(spark, state, revenue_by_day_counts(spark.createDataFrame([], RAW_TABLES["payments"])))
 
 
 def streaming_ingest(
