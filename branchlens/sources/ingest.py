@@ -34,11 +34,28 @@ LOG_SCHEMA = "path string, dataset string, status string, rows bigint, missing a
 LOADED = "loaded"
 REJECTED = "rejected"
 
+# Most paths a path list may hold to be broadcast to every task; a longer
+# list is joined with a shuffle instead.
+BROADCAST_PATHS = 200_000
+
+
+def keep_paths(rows: DataFrame, paths: DataFrame, limit: int = BROADCAST_PATHS) -> DataFrame:
+    """Rows of ``rows`` whose ``path`` is in ``paths``.
+
+    The path list is counted first (a scan of file names only). Up to
+    ``limit`` paths it is broadcast, so the rows, which may carry whole files,
+    are filtered where they are read and never shuffled; beyond it the join
+    shuffles both sides.
+    """
+    distinct = paths.select("path").distinct()
+    if distinct.count() <= limit:
+        return rows.join(F.broadcast(distinct), "path", "left_semi")
+    return rows.join(distinct, "path", "left_semi")
+
 
 def decode_routed(listing: DataFrame, routes: DataFrame) -> DataFrame:
     """Decoded rows of every distinct routed file."""
-    files = listing.join(routes.select("path").distinct(), "path", "left_semi")
-    return decode_files(files)
+    return decode_files(keep_paths(listing, routes))
 
 
 def read_workbooks(decoded: DataFrame) -> DataFrame:
@@ -55,8 +72,7 @@ def export_rejects(decoded: DataFrame, routes: DataFrame) -> DataFrame:
 
 def load_dataset(decoded: DataFrame, routes: DataFrame, dataset: str) -> DataFrame:
     """Conformed rows of the readable files routed to ``dataset``."""
-    paths = routes.where(F.col("dataset") == dataset).select("path").distinct()
-    return conform_rows(decoded.join(paths, "path", "left_semi"), dataset)
+    return conform_rows(keep_paths(decoded, routes.where(F.col("dataset") == dataset)), dataset)
 
 
 def ingest_log(decoded: DataFrame, routes: DataFrame) -> DataFrame:
