@@ -1,4 +1,4 @@
-"""Reference SQL of the reports, for checking them against an independent engine.
+"""Check SQL of the reports, for checking them against an independent engine.
 
 Each ``sql/<report>.sql`` file states, in DuckDB SQL over the raw tables
 (registered as views under their table names), what one report returns with
@@ -35,5 +35,5 @@ def report_sql(name: str) -> str:
 
 
 def all_report_sql() -> dict[str, str]:
-    """Statements of every report with a reference SQL file."""
+    """Statements of every report with a check SQL file."""
     return {p.stem: report_sql(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if not p.stem.startswith("_")}

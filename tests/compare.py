@@ -1,4 +1,4 @@
-"""Comparison of Spark results with reference results as multisets of rows."""
+"""Comparison of Spark results with expected results as multisets of rows."""
 
 from __future__ import annotations
 
