@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,18 +95,34 @@ def refresh(p: Prepared, sel: Selection) -> DataFrame:
     return out
 
 
+def _has_table(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException:
+        return False
+
+
 def dashboard_refresh(
     spark: SparkSession, tables_dir: str, year: str | None = None, branch: str | None = None,
     district: str | None = None, village: str | None = None, discount: str | None = None,
+    prepared_dir: str | None = None,
 ) -> DataFrame:
-    """Prepare the tables once, then recompute every tab for the selection."""
+    """Recompute every tab for the selection.
+
+    The prepared tables are taken from ``prepared_dir`` when they are stored
+    there already (a refresh per selection then only reads them); otherwise
+    they are prepared once into ``prepared_dir`` (default: a new run folder).
+    """
     sel = Selection(year, branch, district, village, discount)
-    raw = Prepared.load(spark, tables_dir)
-    base = run_folder(spark, "dashboard_refresh")
+    base = prepared_dir or run_folder(spark, "dashboard_refresh")
+    raw = None
     stored = {}
-    for name, df in (("transactions", raw.transactions), ("students", raw.students), ("discounts", raw.discounts)):
+    for name in ("transactions", "students", "discounts"):
         path = os.path.join(base, name)
-        write_prepared(df.select(*REPORT_COLUMNS[name]), path)
+        if not _has_table(spark, path):
+            raw = raw or Prepared.load(spark, tables_dir)
+            write_prepared(getattr(raw, name).select(*REPORT_COLUMNS[name]), path)
         stored[name] = read_prepared(spark, path, REPORT_COLUMNS[name], year if name != "discounts" else None)
     full_students = read_prepared(spark, os.path.join(base, "students"), REPORT_COLUMNS["students"])
     p = Prepared(stored["transactions"], full_students, stored["discounts"])
