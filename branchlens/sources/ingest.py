@@ -28,9 +28,10 @@ from pyspark.sql import functions as F
 from branchlens.schema import DATASETS, conformed_schema
 from branchlens.sources.conform import conform_rows, missing_columns
 from branchlens.sources.routing import DATASET_KEYWORDS, route_files
-from branchlens.sources.workbook import decode_files
+from branchlens.sources.workbook import DECODED_SCHEMA, decode_files
 
 LOG_SCHEMA = "path string, dataset string, status string, rows bigint, missing array<string>"
+ROUTES_SCHEMA = "path string, file_name string, dataset string"
 LOADED = "loaded"
 REJECTED = "rejected"
 
@@ -144,10 +145,10 @@ def run_ingest(
         routes = routes.join(record.select("path", "dataset"), ["path", "dataset"], "left_anti")
     routes_path = os.path.join(state_dir, "routes", part)
     routes.write.mode("overwrite").parquet(routes_path)
-    routes = spark.read.parquet(routes_path)
+    routes = spark.read.schema(ROUTES_SCHEMA).parquet(routes_path)
     staging = os.path.join(state_dir, "staging", part)
     decode_routed(listing, routes).write.mode("overwrite").parquet(staging)
-    decoded = spark.read.parquet(staging)
+    decoded = spark.read.schema(DECODED_SCHEMA).parquet(staging)
 
     if explicit:
         wanted = [p for paths in explicit.values() for p in paths]
@@ -160,4 +161,4 @@ def run_ingest(
         rows.write.mode("overwrite").parquet(os.path.join(state_dir, "tables", dataset, part))
     log_path = os.path.join(state_dir, "record", part)
     ingest_log(decoded, routes).write.mode("overwrite").parquet(log_path)
-    return spark.read.parquet(log_path).select("path", "dataset", "status", "rows", "missing")
+    return spark.read.schema(LOG_SCHEMA).parquet(log_path)

@@ -176,3 +176,23 @@ def test_read_workbooks_cells(spark, exports):
     assert ("siswa_broken.xlsx", 2, "No") not in got
     rejects = ingest.export_rejects(ingest.decode_routed(exports, routes), routes).collect()
     assert [(r.path, r.dataset) for r in rejects] == [("/x/exports/siswa_broken.xlsx", "students")]
+
+
+def test_empty_folder_gives_empty_tables(spark, scratch_dir):
+    empty = spark.createDataFrame([], WORKBOOK_FILES)
+    assert ingest.run_ingest(spark, empty, scratch_dir, "/x/exports").count() == 0
+    assert ingest.committed_table(spark, scratch_dir, "students").count() == 0
+
+
+def test_file_named_for_two_datasets_feeds_both(spark, scratch_dir):
+    book = make_workbook([{
+        1: {"A": "No", "B": "lb", "C": "Kode Lokasi", "D": "Nama Diskon", "E": "Besar Diskon", "F": 2024},
+        2: {"A": 1, "B": "168", "C": 219.0, "D": "Sibling ", "E": "250000", "F": "numeric header"},
+    }])
+    files = listing(spark, {"/x/exports/siswa_diskon.xlsx": book})
+    log = {r.dataset: (r.status, r.rows) for r in ingest.run_ingest(spark, files, scratch_dir, "/x/exports").collect()}
+    assert log == {"students": ("loaded", 1), "discounts": ("loaded", 1)}
+    dis = ingest.committed_table(spark, scratch_dir, "discounts").first()
+    assert (dis.branch_code, dis.discount_name, dis.discount_amount) == ("219", "Sibling ", Decimal("250000.00"))
+    cells = ingest.read_workbooks(ingest.decode_routed(files, route_files(files, "/x/exports")))
+    assert cells.where(F.col("header") == "2024").first().value == "numeric header"
