@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from branchlens.operators.common import frequency, money_sum, most_frequent_first
 
 
-def _measure(df: DataFrame, name: str) -> Column:
+def measure_column(df: DataFrame, name: str) -> Column:
+    """A money column of ``df``, or a null one when the table lacks it."""
     return F.col(name) if name in df.columns else F.lit(None).cast("decimal(18,2)")
 
 
@@ -20,9 +21,9 @@ def student_measures(df: DataFrame) -> list[Column]:
     """
     return [
         F.count(F.lit(1)).alias("students"),
-        money_sum(_measure(df, "package_fee")).alias("package_value"),
-        money_sum(_measure(df, "total_paid")).alias("cash_in"),
-        F.abs(money_sum(_measure(df, "balance"))).alias("outstanding"),
+        money_sum(measure_column(df, "package_fee")).alias("package_value"),
+        money_sum(measure_column(df, "total_paid")).alias("cash_in"),
+        F.abs(money_sum(measure_column(df, "balance"))).alias("outstanding"),
     ]
 
 

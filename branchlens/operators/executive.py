@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchlens.operators.common import money_sum, non_null
-from branchlens.operators.enrollment import student_measures
+from branchlens.operators.enrollment import measure_column, student_measures
 
 SEGMENT_KEYS = ("academic_year", "branch", "district", "village")
 EXECUTIVE_COLUMNS = ("students", "package_value", "cash_in", "outstanding", "collection_pct")
@@ -35,14 +35,26 @@ def executive_by(stu: DataFrame, keys: list[str]) -> DataFrame:
 def segment_kpis(stu: DataFrame) -> DataFrame:
     """Executive figures for every subset of year, branch, district, village.
 
-    One cube aggregation: rows are expanded per grouping set before the
-    partial aggregation, so the shuffle carries only per-segment partial sums.
-    Columns outside a subset are null and mean all; a group whose own key is
-    null is dropped after the cube (``grouping`` tells the two nulls apart).
+    The rows are first summed per full (year, branch, district, village)
+    combination, combined map-side before the shuffle; the cube then expands
+    and re-sums only those partial sums, one row per combination rather than
+    one per student. Counts and sums add up exactly, and the absolute balance
+    is taken after the final sum. Columns outside a subset are null and mean
+    all; a group whose own key is null is dropped after the cube
+    (``grouping`` tells the two nulls apart).
     """
     keys = list(SEGMENT_KEYS)
-    agg = stu.cube(*keys).agg(
-        *student_measures(stu),
+    partial = stu.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(measure_column(stu, "package_fee")).alias("_package"),
+        F.sum(measure_column(stu, "total_paid")).alias("_paid"),
+        F.sum(measure_column(stu, "balance")).alias("_balance"),
+    )
+    agg = partial.cube(*keys).agg(
+        F.sum("_n").cast("long").alias("students"),
+        money_sum("_package").alias("package_value"),
+        money_sum("_paid").alias("cash_in"),
+        F.abs(money_sum("_balance")).alias("outstanding"),
         F.grouping_id(*keys).cast("long").alias("grouping_id"),
         *[F.grouping(k).alias(f"_all_{k}") for k in keys],
     )
