@@ -94,3 +94,14 @@ def test_segment_rows_equal_filtered_kpis(students):
         gid = sum(w for w, v in zip((8, 4, 2, 1), tuple(r)[:4]) if v is None)
         assert r.grouping_id == gid
     assert students.where(F.col("academic_year").isNull()).count() == 1
+
+
+def test_executive_summary_by_any_segment(students):
+    from branchlens.operators.narrative import executive_summary
+
+    rows = executive_summary(students, by=["district"]).where("district = 'West' and position = 1").collect()
+    assert [r.text for r in rows] == [
+        "**Pertumbuhan & Volume:** Terdata **3 siswa** terdaftar pada filter aktif (**Semua TA**, **Semua Lokasi Belajar**)."
+    ]
+    third = executive_summary(students).where("academic_year = '2324' and branch = 'NF Halim' and position = 3").first()
+    assert third.text == "**Sekolah Prioritas:** 3 Sekolah penyumbang siswa terbanyak adalah **A** (2 siswa), **B** (1 siswa)."
