@@ -14,6 +14,13 @@ Layout:
 * ``streaming``  Structured Streaming versions of the ingest and reports
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from branchlens.selection import Selection
 
 __all__ = ["Selection"]
+
+# Functions of this package travel to the executors by value, so only the driver needs it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
