@@ -29,7 +29,7 @@ def permute(value: int, left_size: int, right_size: int, key: bytes, purpose: st
     left, right = divmod(value, right_size)
     for turn in range(ROUNDS):
         source = right if turn % 2 == 0 else left
-        mixed = blake2b(f"{purpose}|{left_size}|{right_size}|{turn}|{source}".encode(), key=key, digest_size=32)
+        mixed = blake2b(f"{purpose}|{left_size}|{right_size}|{turn}|{source:x}".encode(), key=key, digest_size=32)
         amount = int.from_bytes(mixed.digest(), "big")
         if turn % 2 == 0:
             left = (left + amount) % left_size
@@ -113,7 +113,7 @@ def _secret(value: str, key: bytes) -> str:
     name = re.match("[A-Za-z_]+[=:]", value)
     if name:
         return name[0] + _secret(value[name.end() :], key)
-    alphabets = (DIGITS, LOWER[:6], UPPER[:6]) if re.fullmatch("[0-9a-fA-F]+", value) else (DIGITS, LOWER, UPPER)
+    alphabets = (DIGITS, LOWER[:6], UPPER[:6]) if re.fullmatch(r"[0-9a-fA-F]+\W*", value) else (DIGITS, LOWER, UPPER)
     return permute_signs(value, key, "secret", alphabets=alphabets)
 
 
@@ -142,7 +142,7 @@ def _date(value: str, key: bytes) -> str | None:
 # What is looked for, in order of precedence; a match that a check rejects stays as it is.
 FORMATS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _email),
-    "secret": (r"(?i:password|passwd|pwd|secret|token|api_?key)[=:]\S{6,}|\b[0-9a-fA-F]{32,}\b|\b(?:AKIA|ASIA)[0-9A-Z]{16}\b|\b(?:sk|pk|ghp|gho|xox[abp])[-_][A-Za-z0-9_-]{16,}", _secret),
+    "secret": (r"(?i:password|passwd|pwd|secret|token|api_?key)[=:]\S{6,256}(?!\S)|\b[0-9a-fA-F]{32,256}\b|\b(?:AKIA|ASIA)[0-9A-Z]{16}\b|\b(?:sk|pk|ghp|gho|xox[abp])[-_][A-Za-z0-9_-]{16,}", _secret),
     "iban": (r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _iban),
     "date": (
         r"(?<![\d./-])(?:\d{4}(?P<d1>[-/.])\d{1,2}(?P=d1)\d{1,2}|\d{1,2}(?P<d2>[-/.])\d{1,2}(?P=d2)\d{4})(?![\d/-])",
