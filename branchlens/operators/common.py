@@ -42,10 +42,9 @@ def most_frequent_first(df: DataFrame, measure: str, keys: Sequence[str]) -> Dat
 def share_of_total(agg: DataFrame, measure: str, name: str = "pct") -> DataFrame:
     """Each aggregated row's share of the grand total in per cent, unrounded.
 
-    Runs on already aggregated rows (one per label), so the window over the
-    whole result handles a small, bounded set.
+    The total is summed in every task first, however many labels there are.
     """
-    total = F.sum(F.col(measure)).over(Window.partitionBy())
+    total = agg.agg(F.sum(measure)).scalar()
     return agg.withColumn(name, F.try_divide(F.col(measure).cast("double"), total.cast("double")) * 100.0)
 
 

@@ -35,23 +35,10 @@ ROUTES_SCHEMA = "path string, file_name string, dataset string"
 LOADED = "loaded"
 REJECTED = "rejected"
 
-# Most paths a path list may hold to be broadcast to every task; a longer
-# list is joined with a shuffle instead.
-BROADCAST_PATHS = 200_000
 
-
-def keep_paths(rows: DataFrame, paths: DataFrame, limit: int = BROADCAST_PATHS) -> DataFrame:
-    """Rows of ``rows`` whose ``path`` is in ``paths``.
-
-    The path list is counted first (a scan of file names only). Up to
-    ``limit`` paths it is broadcast, so the rows, which may carry whole files,
-    are filtered where they are read and never shuffled; beyond it the join
-    shuffles both sides.
-    """
-    distinct = paths.select("path").distinct()
-    if distinct.count() <= limit:
-        return rows.join(F.broadcast(distinct), "path", "left_semi")
-    return rows.join(distinct, "path", "left_semi")
+def keep_paths(rows: DataFrame, paths: DataFrame) -> DataFrame:
+    """Rows of ``rows`` whose ``path`` is in ``paths``."""
+    return rows.join(paths.select("path"), "path", "left_semi")
 
 
 def decode_routed(listing: DataFrame, routes: DataFrame) -> DataFrame:
@@ -105,6 +92,12 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a table's write to ``folder`` has finished."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def load_record(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """The load record of a state folder, or None before the first run."""
     return _read_or_none(spark, os.path.join(state_dir, "record"))
@@ -134,15 +127,24 @@ def run_ingest(
 
     An unreadable discovered file is quarantined (status ``rejected``); an
     unreadable explicit file fails the run before anything is recorded.
-    Passing the same ``run_id`` again (a replayed stream batch) rewrites that
-    run's folders, so a replay never duplicates rows.
+    So does an explicit path that the listing doesn't hold. Passing the
+    ``run_id`` of a finished run again (a replayed stream batch) returns its log
+    and writes nothing; an unfinished run is done over.
     """
     run_id = run_id or "r" + uuid.uuid4().hex
     part = f"run_id={run_id}"
+    log_path = os.path.join(state_dir, "record", part)
+    if is_complete(spark, log_path):
+        return spark.read.schema(LOG_SCHEMA).parquet(log_path)
+    wanted = {path for paths in (explicit or {}).values() for path in paths}
+    held = {row["path"] for row in listing.where(F.col("path").isin(list(wanted))).select("path").collect()} if wanted else set()
+    if wanted - held:
+        raise ValueError(f"no such workbook: {min(wanted - held)}")
     routes = route_files(listing, folder, keywords, explicit)
     record = load_record(spark, state_dir)
     if record is not None:
-        routes = routes.join(record.select("path", "dataset"), ["path", "dataset"], "left_anti")
+        others = record.where(F.col("run_id") != run_id).select("path", "dataset")
+        routes = routes.join(others, ["path", "dataset"], "left_anti")
     routes_path = os.path.join(state_dir, "routes", part)
     routes.write.mode("overwrite").parquet(routes_path)
     routes = spark.read.schema(ROUTES_SCHEMA).parquet(routes_path)
@@ -151,14 +153,12 @@ def run_ingest(
     decoded = spark.read.schema(DECODED_SCHEMA).parquet(staging)
 
     if explicit:
-        wanted = [p for paths in explicit.values() for p in paths]
-        bad = decoded.where(F.col("error").isNotNull() & F.col("path").isin(wanted)).select("path", "error").take(1)
+        bad = decoded.where(F.col("error").isNotNull() & F.col("path").isin(list(wanted))).select("path", "error").take(1)
         if bad:
             raise ValueError(f"cannot read workbook {bad[0]['path']}: {bad[0]['error']}")
 
     for dataset in DATASETS:
         rows = load_dataset(decoded, routes, dataset)
         rows.write.mode("overwrite").parquet(os.path.join(state_dir, "tables", dataset, part))
-    log_path = os.path.join(state_dir, "record", part)
     ingest_log(decoded, routes).write.mode("overwrite").parquet(log_path)
     return spark.read.schema(LOG_SCHEMA).parquet(log_path)

@@ -83,3 +83,15 @@ def test_question_prompts_skip_empty_questions(spark):
     asked = questions.where(F.col("question").isNotNull() & (F.col("question") != "")).count()
     assert prompts.count() <= asked
     assert prompts.where(F.col("prompt").isNull()).count() == 0
+
+
+def test_replies_with_repeated_keys_are_read(spark):
+    """Made-up replies of a model service."""
+    rows = [
+        (200, '{"a": 1, "a": 2, "candidates": [{"content": {"parts": [{"text": "Hello"}]}}]}', "Hello", None),
+        (500, '{"x": 1, "x": 1, "error": {"message": "busy"}}', None, "HTTP 500: busy"),
+        (200, '{"a": 1, "a": 2, "candidates": [{"content": {"parts": [{"text": "cut off"}]}}', None, "malformed response"),
+    ]
+    replies = spark.createDataFrame([r[:2] for r in rows], "status int, body string")
+    got = [(r.answer, r.error) for r in assistant.parse_responses(replies).collect()]
+    assert got == [r[2:] for r in rows]

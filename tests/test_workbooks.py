@@ -196,3 +196,31 @@ def test_file_named_for_two_datasets_feeds_both(spark, scratch_dir):
     assert (dis.branch_code, dis.discount_name, dis.discount_amount) == ("219", "Sibling ", Decimal("250000.00"))
     cells = ingest.read_workbooks(ingest.decode_routed(files, route_files(files, "/x/exports")))
     assert cells.where(F.col("header") == "2024").first().value == "numeric header"
+
+
+def test_damaged_workbooks_are_rejected_not_raised(spark, scratch_dir):
+    good = make_workbook([{1: {"A": "No", "B": "lb"}, 2: {"A": 1, "B": "168"}}])
+    damaged = {f"/x/exports/siswa_{i}.xlsx": good[:i] + bytes([good[i] ^ 0xFF]) + good[i + 1 :] for i in range(0, len(good), 5)}
+    log = ingest.run_ingest(spark, listing(spark, damaged), scratch_dir, "/x/exports").collect()
+    assert len(log) == len(damaged) and {r.status for r in log} == {"loaded", "rejected"}
+
+
+def test_repeated_headers_get_free_names(spark, scratch_dir):
+    book = make_workbook([{1: {"A": "lb", "B": "lb", "C": "lb.1", "D": "lb"}, 2: {"A": "168", "B": "192", "C": "219", "D": "305"}}])
+    files = listing(spark, {"/x/exports/siswa.xlsx": book})
+    cells = ingest.read_workbooks(ingest.decode_routed(files, route_files(files, "/x/exports"))).collect()
+    assert {r.header: r.value for r in cells} == {"lb": "168", "lb.1": "219", "lb.2": "192", "lb.3": "305"}
+    assert ingest.run_ingest(spark, files, scratch_dir, "/x/exports").first().rows == 1
+    assert ingest.committed_table(spark, scratch_dir, "students").first().branch_code == "168"
+
+
+def test_a_finished_run_is_not_done_again(spark, exports, scratch_dir):
+    first = ingest.run_ingest(spark, exports, scratch_dir, "/x/exports", run_id="b1").collect()
+    rows = ingest.committed_table(spark, scratch_dir, "transactions").count()
+    assert sorted(map(str, ingest.run_ingest(spark, exports, scratch_dir, "/x/exports", run_id="b1").collect())) == sorted(map(str, first))
+    assert ingest.committed_table(spark, scratch_dir, "transactions").count() == rows > 0
+
+
+def test_missing_explicit_file_fails(spark, exports, scratch_dir):
+    with pytest.raises(ValueError, match="no such workbook"):
+        ingest.run_ingest(spark, exports, scratch_dir, "/x/exports", explicit={"students": ["/x/exports/none.xlsx"]})
