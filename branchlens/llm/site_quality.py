@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from branchlens.llm.storage import stored
 
 SAMPLE = 20_000  # labelled documents to learn from, at most
-MAX_TRAITS = 2**17  # traits to learn weights for, the most frequent ones
+MAX_TRAITS = 2**15  # traits to learn weights for, the most frequent ones
 PENALTY = 1e-4  # on the sum of weights; leaves most of them at zero
 START = 5  # letters of a word's beginning
 LABELS = ("quality", "toxic")
@@ -64,7 +64,7 @@ def learn_weights(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> t
     if count["n"]:
         rare = 3 if count["n"] >= 100 else 1
         vectors = CountVectorizer(inputCol="traits", outputCol="present", binary=True, minDF=rare, vocabSize=MAX_TRAITS).fit(rows)
-        learned = vectors.transform(rows).cache()
+        learned = vectors.transform(rows).coalesce(8).cache()  # the sample is bounded, and each step adds up all parts
         for i, label in enumerate(LABELS):
             if not 0 < count[label] < count["n"]:
                 continue  # all alike; nothing to tell apart
