@@ -27,6 +27,26 @@ def student_measures(df: DataFrame) -> list[Column]:
     ]
 
 
+def partial_measures(df: DataFrame) -> list[Column]:
+    """Sums per small group, from which ``total_measures`` gets the figures of larger ones."""
+    return [
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(measure_column(df, "package_fee")).alias("_package"),
+        F.sum(measure_column(df, "total_paid")).alias("_paid"),
+        F.sum(measure_column(df, "balance")).alias("_balance"),
+    ]
+
+
+def total_measures() -> list[Column]:
+    """The ``student_measures`` of groups that hold partial sums."""
+    return [
+        F.sum("_n").cast("long").alias("students"),
+        money_sum("_package").alias("package_value"),
+        money_sum("_paid").alias("cash_in"),
+        F.abs(money_sum("_balance")).alias("outstanding"),
+    ]
+
+
 def student_kpis(stu: DataFrame) -> DataFrame:
     """One row: students, package value, cash in and outstanding receivables."""
     return stu.agg(*student_measures(stu))

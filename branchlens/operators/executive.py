@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchlens.operators.common import money_sum, non_null
-from branchlens.operators.enrollment import measure_column, student_measures
+from branchlens.operators.enrollment import partial_measures, student_measures, total_measures
 
 SEGMENT_KEYS = ("academic_year", "branch", "district", "village")
 EXECUTIVE_COLUMNS = ("students", "package_value", "cash_in", "outstanding", "collection_pct")
@@ -44,17 +44,8 @@ def segment_kpis(stu: DataFrame) -> DataFrame:
     (``grouping`` tells the two nulls apart).
     """
     keys = list(SEGMENT_KEYS)
-    partial = stu.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(measure_column(stu, "package_fee")).alias("_package"),
-        F.sum(measure_column(stu, "total_paid")).alias("_paid"),
-        F.sum(measure_column(stu, "balance")).alias("_balance"),
-    )
-    agg = partial.cube(*keys).agg(
-        F.sum("_n").cast("long").alias("students"),
-        money_sum("_package").alias("package_value"),
-        money_sum("_paid").alias("cash_in"),
-        F.abs(money_sum("_balance")).alias("outstanding"),
+    agg = stu.groupBy(*keys).agg(*partial_measures(stu)).cube(*keys).agg(
+        *total_measures(),
         F.grouping_id(*keys).cast("long").alias("grouping_id"),
         *[F.grouping(k).alias(f"_all_{k}") for k in keys],
     )

@@ -286,6 +286,22 @@ def executive_summary(spark, tables_dir) -> DataFrame:
     return narrative.executive_summary(prepared_students(spark, tables_dir))
 
 
+def executive_summary_for_selection(
+    spark, tables_dir, year="2425", branch="NF Halim", district=None, village=None
+) -> DataFrame:
+    """Key findings of one selection; ``None`` selects everything."""
+    selection = Selection(year, branch, district, village)
+    return narrative.executive_summary_for_selection(prepared_students(spark, tables_dir), selection)
+
+
+def summary_context_for_selection(
+    spark, tables_dir, year="2425", branch="NF Halim", district=None, village=None
+) -> DataFrame:
+    """Assistant data context of one selection; ``None`` selects everything."""
+    selection = Selection(year, branch, district, village)
+    return narrative.summary_context_for_selection(prepared_students(spark, tables_dir), selection)
+
+
 def summary_context(spark, tables_dir) -> DataFrame:
     return narrative.summary_context(prepared_students(spark, tables_dir))
 
