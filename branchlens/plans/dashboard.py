@@ -1,8 +1,10 @@
 """Refresh of all seven dashboard tabs for one selection.
 
-The three prepared tables are written once (partitioned by academic year,
-with only the columns the reports read) and every report then reads them back, so the cleaning runs once per refresh
-and a year selection reads only its partition. The result is one long table:
+The three prepared tables are written once, partitioned by academic year and with
+only the columns the reports read. Every report then reads them back, so the
+cleaning runs once, and with a year selected only the year comparison reads the
+other partitions. The tables are stored again when their sources have changed. The
+result is one long table:
 ``(tab, report, row)`` with each report row encoded as JSON text.
 """
 
@@ -28,6 +30,7 @@ from branchlens.operators import (
 )
 from branchlens.plans.prepared import Prepared, read_prepared, write_prepared
 from branchlens.selection import Selection
+from branchlens.sources.tables import table_path
 from branchlens.workdir import run_folder
 
 
@@ -42,19 +45,22 @@ REPORT_COLUMNS = {
 }
 
 
-def tab_reports(p: Prepared, sel: Selection) -> list[tuple[str, str, DataFrame]]:
-    """Every report of the seven tabs as ``(tab, report, frame)``."""
+def tab_reports(p: Prepared, sel: Selection, all_years: DataFrame) -> list[tuple[str, str, DataFrame]]:
+    """Every report of the seven tabs as ``(tab, report, frame)``.
+
+    ``all_years`` holds the students of every year; ``p`` may hold the selected year only.
+    """
     trx = sel.transactions(p.transactions)
     stu = sel.students(p.students)
     dis = sel.discounts(p.discounts)
-    years = sel.students_all_years(p.students)
+    years = sel.students_all_years(all_years)
     trx_kpis = revenue.transaction_kpis(trx)
     stu_kpis = enrollment.student_kpis(stu)
     dis_kpis = discounts.discount_kpis(dis)
     status_kpis = receivables.payment_status_kpis(stu)
     exec_kpis = executive.executive_kpis(stu)
     return [
-        ("all", "available_reports", availability.available_reports(p.transactions, p.students, p.discounts, sel)),
+        ("all", "available_reports", availability.available_reports(p.transactions, all_years, p.discounts, sel)),
         ("transactions", "transaction_cards", cards.transaction_cards(trx_kpis, sel.year)),
         ("transactions", "daily_revenue", revenue.daily_revenue(trx)),
         ("transactions", "revenue_by_payment_method", revenue.revenue_by_payment_method(trx)),
@@ -78,15 +84,15 @@ def tab_reports(p: Prepared, sel: Selection) -> list[tuple[str, str, DataFrame]]
         ("payment_status", "payment_status_by_district", receivables.payment_status_by_district(stu)),
         ("payment_status", "payment_status_by_village", receivables.payment_status_by_village(stu)),
         ("executive", "executive_cards", cards.executive_cards(exec_kpis)),
-        ("executive", "top_schools", narrative.top_k_text(stu.withColumn("_all", F.lit(True)), "school", 3, "summary", ["_all"]).drop("_all")),
-        ("executive", "top_districts", narrative.top_k_text(stu.withColumn("_all", F.lit(True)), "district", 3, "summary", ["_all"]).drop("_all")),
+        ("executive", "executive_summary", narrative.executive_summary_for_selection(stu, sel)),
+        ("executive", "summary_context", narrative.summary_context_for_selection(stu, sel)),
     ]
 
 
-def refresh(p: Prepared, sel: Selection) -> DataFrame:
+def refresh(p: Prepared, sel: Selection, all_years: DataFrame) -> DataFrame:
     """All reports of a selection as one ``(tab, report, row)`` table."""
     out = None
-    for tab, name, frame in tab_reports(p, sel):
+    for tab, name, frame in tab_reports(p, sel, all_years):
         rows = frame.select(
             F.lit(tab).alias("tab"), F.lit(name).alias("report"),
             F.to_json(F.struct(*frame.columns)).alias("row"),
@@ -95,12 +101,22 @@ def refresh(p: Prepared, sel: Selection) -> DataFrame:
     return out
 
 
-def _has_table(spark: SparkSession, path: str) -> bool:
+def source_state(spark: SparkSession, tables_dir: str) -> str:
+    """Location, size and time of the raw tables, to tell when they have changed."""
+    found = []
+    for name in ("payments", "enrollments", "discount_grants"):
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        found.append(f"{path} {files.getContentSummary(path).getLength()} {files.getFileStatus(path).getModificationTime()}")
+    return "\n".join(found)
+
+
+def _built_from(spark: SparkSession, path: str) -> str | None:
+    """What the stored tables were made from; None if they aren't complete."""
     try:
-        spark.read.parquet(path)
-        return True
+        return "\n".join(row.value for row in spark.read.text(path).collect())
     except AnalysisException:
-        return False
+        return None
 
 
 def dashboard_refresh(
@@ -110,20 +126,19 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Recompute every tab for the selection.
 
-    The prepared tables are taken from ``prepared_dir`` when they are stored
-    there already (a refresh per selection then only reads them); otherwise
-    they are prepared once into ``prepared_dir`` (default: a new run folder).
+    The prepared tables are taken from ``prepared_dir`` when complete ones of the
+    same sources are stored there; otherwise they are prepared into it first
+    (default: a new run folder). The note of their sources is written last.
     """
     sel = Selection(year, branch, district, village, discount)
     base = prepared_dir or run_folder(spark, "dashboard_refresh")
-    raw = None
-    stored = {}
-    for name in ("transactions", "students", "discounts"):
-        path = os.path.join(base, name)
-        if not _has_table(spark, path):
-            raw = raw or Prepared.load(spark, tables_dir)
-            write_prepared(getattr(raw, name).select(*REPORT_COLUMNS[name]), path)
-        stored[name] = read_prepared(spark, path, REPORT_COLUMNS[name], year if name != "discounts" else None)
-    full_students = read_prepared(spark, os.path.join(base, "students"), REPORT_COLUMNS["students"])
-    p = Prepared(stored["transactions"], full_students, stored["discounts"])
-    return refresh(p, sel)
+    marker, state = os.path.join(base, "built_from"), source_state(spark, tables_dir)
+    if _built_from(spark, marker) != state:
+        raw = Prepared.load(spark, tables_dir)
+        spark.createDataFrame([("",)], "value string").coalesce(1).write.mode("overwrite").text(marker)
+        for name, columns in REPORT_COLUMNS.items():
+            write_prepared(getattr(raw, name).select(*columns), os.path.join(base, name))
+        spark.createDataFrame([(state,)], "value string").coalesce(1).write.mode("overwrite").text(marker)
+    read = lambda name, only: read_prepared(spark, os.path.join(base, name), REPORT_COLUMNS[name], only)
+    p = Prepared(read("transactions", year), read("students", year), read("discounts", None))
+    return refresh(p, sel, read("students", None))

@@ -23,3 +23,13 @@ def test_refresh_holds_every_tab(spark, scratch_dir):
     assert sorted(r["students"] for r in rows) == sorted(r.students for r in expected)
     again = dashboard_refresh(spark, data_dir("sf0.01"), year="2324", prepared_dir=os.path.join(scratch_dir, "p"))
     assert again.where(F.col("report") == "year_recap").count() > 1
+
+
+def test_stored_tables_of_other_sources_are_replaced(spark, scratch_dir):
+    count = lambda name: json.loads(
+        dashboard_refresh(spark, data_dir(name), prepared_dir=scratch_dir).where("report = 'summary_context'").first().row
+    )["context"].split("\n")[2]
+    small = count("sf0.001")
+    assert count("sf0.01") != small == count("sf0.001")
+    out = dashboard_refresh(spark, data_dir("sf0.001"), year="2425", prepared_dir=scratch_dir)
+    assert out.where("report = 'executive_summary'").count() == 4
