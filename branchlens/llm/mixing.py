@@ -24,7 +24,7 @@ from branchlens.llm.storage import stored
 WEIGHTS = (1, 2, 3)  # given to the sources in order, over and over
 MAX_PASSES = 3
 BLOCKS = 4096  # blocks per source, at least
-SHARD_WORDS = 10_000_000
+SHARD_WORDS = 4_000_000  # some 25 MB of text; a task later reads a shard at once
 BROADCAST_BLOCKS = 1_000_000  # a plan of up to so many blocks (some 40 MB) is sent to every task
 SEED = 7
 
@@ -127,7 +127,7 @@ def plan_mix(
     targets = source_targets(sizes, weights, max_passes)
     names = _in_order(sizes)
     shards = max(1, -(-sum(sizes.values()) // shard_words))
-    blocks = max(BLOCKS, 4 * shards)
+    blocks = max(BLOCKS, 4 * shards // max(1, len(names)))
     sized = sized.withColumn("block", block_of(F.col("doc_id"), blocks, seed))
 
     def take(group: pd.DataFrame) -> pd.DataFrame:
