@@ -21,7 +21,7 @@ from branchlens.llm.vocabulary import Vocabulary, default_file
 NEVER = 2**40  # later than any merge
 LONG_WORD = 256  # bytes
 KNOWN_WORDS = 400_000  # words remembered per task before starting afresh
-SLICE_CHARS = 2_000_000  # text handled at once
+SLICE_CHARS = 500_000  # text handled at once
 
 
 class Encoder:
