@@ -64,6 +64,7 @@ def learn_weights(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> t
     if count["n"]:
         rare = 3 if count["n"] >= 100 else 1
         vectors = CountVectorizer(inputCol="traits", outputCol="present", binary=True, minDF=rare, vocabSize=MAX_TRAITS).fit(rows)
+        names = vectors.vocabulary  # each access fetches the whole list from the JVM
         learned = vectors.transform(rows).coalesce(8).cache()  # the sample is bounded, and each step adds up all parts
         for i, label in enumerate(LABELS):
             if not 0 < count[label] < count["n"]:
@@ -74,7 +75,7 @@ def learn_weights(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> t
             base[i] = float(model.intercept)
             for at, weight in enumerate(model.coefficients.toArray()):
                 if weight:
-                    weights.setdefault(vectors.vocabulary[at], [0.0] * len(LABELS))[i] = float(weight)
+                    weights.setdefault(names[at], [0.0] * len(LABELS))[i] = float(weight)
         learned.unpersist()
     return weights, tuple(base)
 
