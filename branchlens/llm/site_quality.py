@@ -65,7 +65,7 @@ def learn_weights(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> t
         rare = 3 if count["n"] >= 100 else 1
         vectors = CountVectorizer(inputCol="traits", outputCol="present", binary=True, minDF=rare, vocabSize=MAX_TRAITS).fit(rows)
         names = vectors.vocabulary  # each access fetches the whole list from the JVM
-        learned = vectors.transform(rows).coalesce(8).cache()  # the sample is bounded, and each step adds up all parts
+        learned = vectors.transform(rows).coalesce(4).cache()  # bounded sample; Spark adds up four parts in one stage, more in two
         for i, label in enumerate(LABELS):
             if not 0 < count[label] < count["n"]:
                 continue  # all alike; nothing to tell apart
