@@ -3,9 +3,10 @@
 Rules on one document: too few words, or too many words in repeated passages.
 The rule across documents finds boilerplate: lines that many distinct documents
 of a host share. They are removed, and a document with too little text left is
-rejected. Copies of one document count once, so a text that was copied often
-isn't taken for boilerplate; copies are recognised by the smallest hash among
-their words, which a few edits rarely change.
+rejected. Copies of one document count once, also with a few edits, so a text
+that was copied often isn't taken for boilerplate. Copies are recognised by
+signatures of many word pairs: different texts differ in all of them even if they
+use the same words, while a few edits leave some signature as it is.
 
 Everything is Spark expressions. Words are runs without ASCII white space.
 """
@@ -24,6 +25,9 @@ MAX_REPEATED_PERCENT = 30
 # A line is boilerplate where more distinct documents of the host hold it than both of these.
 MAX_LINE_DOCUMENTS = 100
 MAX_LINE_SHARE = 0.01
+SIGNATURES = 8  # of a document; copies share at least one
+SIGNATURE_PAIRS = 12  # word pairs in a signature
+SAMPLE_PAIRS = 96  # word pairs of a document that signatures choose from
 
 
 def words_of(text: Column) -> Column:
@@ -91,6 +95,34 @@ def line_key(line: Column) -> Column:
     return F.xxhash64(F.lower(F.btrim(line, F.lit(SPACE))))
 
 
+def copy_signatures(words: Column) -> Column:
+    """Hashes of different choices of word pairs, of which copies with few edits share some."""
+    pairs = F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1)))
+    sample = F.slice(F.sort_array(F.array_distinct(pairs)), 1, SAMPLE_PAIRS)
+
+    def signature(hashes: Column, number: int) -> Column:
+        mixed = F.sort_array(F.transform(hashes, lambda h: F.xxhash64(h, F.lit(number))))
+        return F.xxhash64(F.lit(number), F.slice(mixed, 1, SIGNATURE_PAIRS))
+
+    return _let(sample, lambda hashes: F.array(*[signature(hashes, i) for i in range(SIGNATURES)]))
+
+
+def edited_copies(rows: DataFrame) -> DataFrame:
+    """Texts that other texts of their host nearly equal: ``host``, ``copy`` and the ``document`` they count as.
+
+    ``rows`` has ``host``, ``text`` and its hash ``copy``. A text counts as the one with
+    the smallest hash among those it shares a signature with. Links aren't followed
+    further, so pages that are mostly boilerplate don't merge into one document.
+    """
+    signed = rows.select("host", "copy", F.explode(_let(words_of(F.col("text")), copy_signatures)).alias("signature"))
+    signed = stored(signed.distinct(), "text-signatures")
+    shared = signed.groupBy("host", "signature").agg(F.min("copy").alias("document"), F.count("*").alias("n"))
+    shared = stored(shared.where("n > 1").drop("n"), "shared-signatures")
+    shared = shared.withColumnRenamed("host", "of_host").withColumnRenamed("signature", "of_signature")
+    same = F.col("host").eqNullSafe(F.col("of_host")) & (F.col("signature") == F.col("of_signature"))
+    return signed.join(shared, same).groupBy("host", "copy").agg(F.min("document").alias("document"))
+
+
 def boilerplate_lines(
     docs: DataFrame,
     text: str = "text",
@@ -101,22 +133,28 @@ def boilerplate_lines(
     """Per host, the hashes of lines that too many of its distinct documents share.
 
     Returns ``host`` and ``lines`` (array of hashes), one row per host with such
-    lines. A host of d documents with n lines in all has at most n / (max_share * d)
-    of them, so the array is bounded by the mean document, not by the host's size.
+    lines. A host of d distinct documents with n lines in all has at most
+    n / (max_share * d) of them, so the array is bounded by the mean document, not
+    by the host's size.
     """
     rows = docs.select(F.col(host).alias("host"), F.col(text).alias("text")).where(F.col("text").isNotNull())
-    # both arrays first, so that exploding the lines doesn't repeat the work on the words
-    keyed = rows.select(
-        "host",
-        F.array_min(F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w))).alias("document"),
-        F.array_distinct(F.transform(F.split("text", "\n"), line_key)).alias("lines"),
+    rows = rows.withColumn("copy", F.xxhash64("text"))
+    copies = stored(edited_copies(rows), "edited-copies")
+    copies = copies.select(F.col("host").alias("of_host"), F.col("copy").alias("of_copy"), "document")
+    same = F.col("host").eqNullSafe(F.col("of_host")) & (F.col("copy") == F.col("of_copy"))
+    lines = F.array_distinct(F.transform(F.split("text", "\n"), line_key))
+    keyed = rows.select("host", "copy", lines.alias("lines")).join(copies, same, "left")
+    keyed = keyed.select("host", F.coalesce("document", "copy").alias("document"), "lines")
+    # the blank line's hash stands in every document once, and so counts the host's documents
+    blank = line_key(F.lit(""))
+    keys = keyed.select("host", "document", F.explode(F.array_union("lines", F.array(blank))).alias("line"))
+    held = stored(
+        keys.distinct().groupBy("host", "line").agg(F.count("*").alias("held")).where(F.col("held") > max_documents),
+        "common-lines",
     )
-    keys = keyed.select("host", "document", F.explode_outer("lines").alias("line"))
-    keys = keys.where(F.col("line") != line_key(F.lit("")))
-    held = keys.distinct().groupBy("host", "line").agg(F.count("*").alias("held"))
-    sizes = docs.groupBy(F.col(host).alias("sized_host")).agg(F.count("*").alias("size"))
+    sizes = held.where(F.col("line") == blank).select(F.col("host").alias("sized_host"), F.col("held").alias("size"))
     return (
-        held.where(F.col("held") > max_documents)
+        held.where(F.col("line") != blank)
         .join(sizes, F.col("host").eqNullSafe(F.col("sized_host")))
         .where(F.col("held") > F.col("size") * max_share)
         .groupBy("host")

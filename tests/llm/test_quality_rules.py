@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 
 from branchlens.llm import quality_rules
@@ -53,6 +54,21 @@ def test_lines_shared_by_many_documents_are_removed(spark):
     assert texts[3] == own_words(3) and texts[200] == own_words(0) + "\n" + own_words(1)
 
 
+def test_different_texts_of_the_same_words_count_each(spark):
+    """Made-up sites: long texts of few words under one banner, and copies of one text with an edit each."""
+    banner, pick = "Subscribe to our letter and never miss a thing about us", random.Random(5)
+    text = lambda: [f"word{pick.randrange(300)}" for _ in range(400)]
+    rows = [(i, banner + "\n" + " ".join(text()), "a") for i in range(150)]
+    copied = text()
+    for i in range(150):
+        copied[pick.randrange(200)] = f"edit{i}"
+        rows.append((1000 + i, " ".join(copied[:200]) + "\n" + " ".join(copied[200:]), "b"))
+        copied = [w if not w.startswith("edit") else "word" for w in copied]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for r in quality_rules.check_quality(docs).collect():
+        assert r.quality.clean_text == (r.text.split("\n")[1] if r.source == "a" else r.text)
+
+
 def test_keep_good_returns_the_same_columns(spark):
     rows = [(1, own_words(1), "a", 7), (1, own_words(1), "a", 7), (None, own_words(2), None, None), (3, "short", "a", 0), (4, None, "a", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, quality int")
