@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+CHUNK = 64  # signs of a secret permuted together; half of them must hold less than the 256 bits of a hash
+SECRET_NAME = r"(?i:password|passwd|pwd|secret|token|api_?key)[=:]"
+SECRET_PREFIX = r"(?:AKIA|ASIA|(?:sk|pk|ghp|gho|xox[abp])[-_])"
 FIRST_DAY, DAYS = date(1900, 1, 1), 73_049  # dates up to 2099-12-31
 
 
@@ -110,11 +113,17 @@ def _ip_address(value: str, key: bytes) -> str | None:
 
 
 def _secret(value: str, key: bytes) -> str:
-    name = re.match("[A-Za-z_]+[=:]", value)
-    if name:
-        return name[0] + _secret(value[name.end() :], key)
-    alphabets = (DIGITS, LOWER[:6], UPPER[:6]) if re.fullmatch(r"[0-9a-fA-F]+\W*", value) else (DIGITS, LOWER, UPPER)
-    return permute_signs(value, key, "secret", alphabets=alphabets)
+    """Keep a secret's name; each chunk's permutation depends on the chunks before it."""
+    name = re.match(SECRET_NAME, value)
+    start = name.end() if name else 0
+    is_hex = re.fullmatch(r"[0-9a-fA-F]+\W*", value[start:])
+    alphabets = (DIGITS, LOWER[:6], UPPER[:6]) if is_hex else (DIGITS, LOWER, UPPER)
+    done, purpose = [value[:start]], "secret"
+    for at in range(start, len(value), CHUNK):
+        chunk = value[at : at + CHUNK]
+        done.append(permute_signs(chunk, key, purpose, alphabets=alphabets))
+        purpose = "secret" + blake2b((purpose + chunk).encode("utf-8", "surrogatepass"), key=key, digest_size=16).hexdigest()
+    return "".join(done)
 
 
 def _date(value: str, key: bytes) -> str | None:
@@ -142,7 +151,7 @@ def _date(value: str, key: bytes) -> str | None:
 # What is looked for, in order of precedence; a match that a check rejects stays as it is.
 FORMATS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _email),
-    "secret": (r"(?i:password|passwd|pwd|secret|token|api_?key)[=:]\S{6,256}(?!\S)|\b[0-9a-fA-F]{32,256}\b|\b(?:AKIA|ASIA)[0-9A-Z]{16}\b|\b(?:sk|pk|ghp|gho|xox[abp])[-_][A-Za-z0-9_-]{16,}", _secret),
+    "secret": (SECRET_NAME + r"\S{6,}|\b(?!(?P<same>[0-9a-fA-F])(?P=same){256,}\b)[0-9a-fA-F]{32,}\b|\b(?:AKIA|ASIA)[0-9A-Z]{16}\b|\b(?:sk|pk|ghp|gho|xox[abp])[-_][A-Za-z0-9_-]{16,}", _secret),
     "iban": (r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _iban),
     "date": (
         r"(?<![\d./-])(?:\d{4}(?P<d1>[-/.])\d{1,2}(?P=d1)\d{1,2}|\d{1,2}(?P<d2>[-/.])\d{1,2}(?P=d2)\d{4})(?![\d/-])",
@@ -158,8 +167,10 @@ FORMATS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "number": (r"(?<![\d.,])(?:\d{4}(?P<d4>[ -])\d{4}(?P=d4)\d{4}(?P=d4)\d{4}|\d{13,19})(?!\d)", _number),
 }
 ANY_FORMAT = re.compile("|".join(f"(?P<{name}>{source})" for name, (source, _) in FORMATS.items()))
-# Only runs of words with a digit or an @ can hold any of these; an account number may have a word of four capitals.
-CANDIDATES = re.compile(r"(?<!\S)\S*[\d@]\S*(?: (?:\S*[\d@]\S*|[A-Z]{4}(?!\S)))*")
+# Only runs of words with a digit, an @ or a secret's name or prefix can hold any of these; an account number may have
+# a word of four capitals.
+WORD = rf"\S*(?:[\d@]|{SECRET_NAME}|{SECRET_PREFIX})\S*"
+CANDIDATES = re.compile(rf"(?<!\S){WORD}(?: (?:{WORD}|[A-Z]{{4}}(?!\S)))*")
 
 
 def pseudonymise(text: str, key: bytes) -> tuple[str, int]:

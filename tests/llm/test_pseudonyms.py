@@ -34,6 +34,15 @@ def test_values_change_within_their_format(value):
     assert p.pseudonymise(f"x {value}", b"other" * 6)[0] != f"x {found[1]}"
 
 
+@pytest.mark.parametrize("secret", ["token=" + "eyJhbGciOi.J9_x-" * 40, "0123456789abcdef" * 40, "password=correcthorse",
+                                    "password=correct:horse=", "sk-" + "abcdefgh" * 3, "token=" + "a=" * 3000])
+def test_secrets_of_any_length_and_without_digits(secret):
+    text, count = p.pseudonymise(f"My {secret} here", KEY)
+    assert count == 1 and len(text) == len(secret) + 8 and text[3:-5] != secret
+    hidden = secret.split("=", 1)[-1]
+    assert not any(hidden[i : i + 8] == text[3:-5][-len(hidden) :][i : i + 8] for i in range(len(hidden) - 7))
+
+
 def test_checks_still_pass():
     card = p.pseudonymise("4111111111111111", KEY)[0]
     assert p.luhn_valid(card) and not p.luhn_valid(p.pseudonymise("4111111111111112", KEY)[0])
