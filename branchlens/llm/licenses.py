@@ -3,7 +3,8 @@
 A text is reduced to its words, and every rule is a regular expression over
 them. Only rules whose keyword occurs in the text are run. Where detections
 overlap, one that lies within another of at least its priority is dropped, so
-"gpl 3" wins over the bare "gpl" inside it. The notices in ``NOTICES`` are
+"gpl 3" wins over the bare "gpl" inside it. Licenses are found by name, by
+identifier and by the wording of their texts. The notices in ``NOTICES`` are
 always reported.
 """
 
@@ -81,6 +82,51 @@ CC_TERMS = {
     "by-nc-nd": "attribution non ?commercial no ?deriv(?:ative)?s",
 }
 CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+# Names without a version: label, keyword that must occur, wording.
+UNVERSIONED = [
+    ("agpl", "affero", r"(?:gnu )?affero general public licen[cs]e"), ("agpl", "agpl", r"agpl"),
+    ("lgpl", "general", r"(?:gnu )?(?:lesser|library) general public licen[cs]e"), ("lgpl", "lgpl", r"lgpl"),
+    ("gpl", "general", r"(?:gnu )?general public licen[cs]e"), ("gpl", "gpl", r"(?:gnu )?gpl"),
+    ("apache", "apache", r"apache(?: software)? licen[cs]e|(?<=licensed under )apache|(?<=licensed under the )apache"),
+    ("bsd", "bsd", r"bsd(?: style)? licen[cs]e|(?<=licensed under )bsd|(?<=licensed under the )bsd"),
+    ("mpl", "mozilla", r"mozilla public licen[cs]e"), ("mpl", "mpl", r"under (?:the )?mpl"),
+    ("epl", "eclipse", r"eclipse public licen[cs]e"), ("epl", "epl", r"under (?:the )?epl"),
+    ("cpl", "common", r"common public licen[cs]e"), ("gfdl", "gfdl", r"gfdl"),
+]
+_UP_TO = r"(?: [^ ]+){0,250}? "  # the words of a text between two of its passages
+_BSD = r"redistribution and use in source and binary forms"
+_MIT = r"permission is hereby granted free of charge"
+_ISC = r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"
+_FSF = r"general public license as published by the free software foundation(?: either)? version"
+# Wording of license texts and file headers: label, words that must occur, wording. The longest match wins.
+TEXTS = [
+    ("mit", "hereby granted", rf"{_MIT}(?! to any person or organization)"),
+    ("mit-0", "hereby granted", rf"{_MIT}{_UP_TO}furnished to do so the software is provided"),
+    ("ncsa", "hereby granted", rf"{_MIT}{_UP_TO}to deal with the software"),
+    ("bsl-1.0", "hereby granted", rf"{_MIT} to any person or organization"),
+    ("bsd", "binary forms", _BSD),
+    ("bsd-2-clause", "binary forms", rf"{_BSD}{_UP_TO}provided with the distribution this software is provided"),
+    ("bsd-3-clause", "binary forms", rf"{_BSD}{_UP_TO}(?:neither the names?|the names? of the author may not|may not be used to endorse)"),
+    ("bsd-4-clause", "binary forms", rf"{_BSD}{_UP_TO}all advertising materials{_UP_TO}(?:neither the names?|may not be used to endorse)"),
+    ("isc", "hereby granted", _ISC),
+    ("0bsd", "hereby granted", rf"{_ISC} the software is provided"),
+    ("postgresql", "written agreement", r"permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement"),
+    ("zlib", "plainly marked", r"altered source versions must be plainly marked as such"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "you just do what", r"you just do what the fuck you want to"),
+    ("apache-2.0", "each contributor hereby", r"each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license"),
+    ("gpl-1.0", "software companies", r"the license agreements of most software companies try to keep users at the mercy of those companies"),
+    ("gpl-2.0", "take away your freedom", r"the licenses for most software are designed to take away your freedom to share and change it by contrast the gnu general public license"),
+    ("gpl-3.0", "copyleft", r"the gnu general public license is a free copyleft license for software and other kinds of works"),
+    ("agpl-3.0", "copyleft", r"the gnu affero general public license is a free copyleft license for software and other kinds of works"),
+    ("cc0-1.0", "deed", r"the person who associated a work with this deed has dedicated the work to the public domain"),
+    *[(f"gpl-{v}.0", "as published by", rf"(?:gnu )?{_FSF} {v}(?: 0)?") for v in (1, 2, 3)],
+    ("lgpl-2.0", "as published by", rf"(?:gnu )?library {_FSF} 2(?: 0)?"),
+    ("lgpl-2.1", "as published by", rf"(?:gnu )?lesser {_FSF} 2 1"),
+    ("lgpl-3.0", "as published by", rf"(?:gnu )?lesser {_FSF} 3(?: 0)?"),
+    ("agpl-3.0", "as published by", rf"(?:gnu )?affero {_FSF} 3(?: 0)?"),
+]
+TEXT_PRIORITY = 2
 # How a text states its license, strongest first: priority, word that must occur, wording around name or identifier.
 STATEMENTS = [
     (4, "spdx", "spdx license identifier {identifier}"),
@@ -116,7 +162,7 @@ def _whole_words(pattern: str) -> re.Pattern:
 
 
 def build_rules() -> list[Rule]:
-    """One rule per license and way of stating it, strongest first."""
+    """Rules per license for each way of stating it, its wording and its bare name, strongest first."""
     families = [(label, (keyword, re.match("[a-z0-9]+", code)[0]), name, code) for label, keyword, name, code in FAMILIES]
     for terms, wording in CC_TERMS.items():
         for version in CC_VERSIONS:
@@ -128,6 +174,13 @@ def build_rules() -> list[Rule]:
         for priority, needed, wording in STATEMENTS:
             pattern = wording.format(name=name, identifier=f"(?:{code})")
             rules.append(Rule(label, priority, needed.encode(), tuple(k.encode() for k in keywords), _whole_words(pattern)))
+    for label, needed, wording in TEXTS:
+        rules.append(Rule(label, TEXT_PRIORITY, needed.encode(), (b"",), _whole_words(wording)))
+    unversioned = UNVERSIONED + [
+        (f"cc-{terms}", "c", f"cc {terms.replace('-', ' ')}|creative commons {wording}") for terms, wording in CC_TERMS.items()
+    ]
+    for label, needed, wording in unversioned:
+        rules.append(Rule(label, NOTICE_PRIORITY, needed.encode(), (b"cc ", b"creative") if needed == "c" else (b"",), _whole_words(wording)))
     return sorted(rules, key=lambda rule: -rule.priority)
 
 

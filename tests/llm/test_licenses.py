@@ -19,6 +19,15 @@ STATED = {
     "Creative Commons Attribution-ShareAlike 3.0": ["cc-by-sa-3.0"],
     "SPDX-License-Identifier: MIT": ["mit"],
     "Released under the MIT License, or the BSD 3-Clause License": ["bsd-3-clause", "mit"],
+    "Permission is hereby granted, free of charge, to any person obtaining a copy": ["mit"],
+    "Redistribution and use in source and binary forms, with or without modification": ["bsd"],
+    "Redistribution and use in source and binary forms are permitted. Neither the name of the owner": ["bsd-3-clause"],
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": ["isc"],
+    "the GNU General Public License as published by the Free Software Foundation, either version 2 of the License": ["gpl-2.0"],
+    "See the Apache License": ["apache"],
+    "You get it under the GPL": ["gpl"],
+    "LGPL": ["lgpl"],
+    "Shared as CC BY-SA": ["cc-by-sa"],
     "Permission to commit under my apache helicopter": [],
     "": [],
 }
