@@ -1,21 +1,23 @@
 """Conversations from messages that quote each other.
 
 Replies repeat earlier text behind ``>`` signs, one more for each time it was
-quoted. Every line is stripped of its signs and hashed in a normal form. A quoted
-line is looked up among the lines that earlier messages of the same thread wrote
-themselves, and the message that wrote most of the least quoted text is the one
-replied to. Following these links gives each message its place in a conversation,
+quoted. Every line is stripped of its signs and hashed in a normal form, and so are
+whole passages, alone and with the passage before them. These are looked up among
+what earlier messages of the same thread wrote themselves, and the message that
+wrote most of the least quoted text is the one replied to. Following these links gives each message its place in a conversation,
 and its text without the quotes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchlens.llm.storage import stored
 
 QUOTE = r"^(?:[ \t]*>)+[ \t]?"
+FEW_AUTHORS = 16  # a line that no more messages of a thread wrote makes each of them a candidate
+BLOCK_BITS = 12  # ids are searched in blocks of 2**12, so that common lines are spread over tasks
 
 
 def quote_level(line: Column) -> Column:
@@ -35,21 +37,66 @@ def without_quotes(text: Column) -> Column:
     return F.btrim(F.array_join(own, "\n"), F.lit(" \t\r\n"))
 
 
+def _passages(lines: DataFrame) -> DataFrame:
+    """Hashes of runs of lines at one level, alone and together with the run before."""
+    in_order = Window.partitionBy("id").orderBy("at")
+    new = F.coalesce((F.col("level") != F.lag("level").over(in_order)).cast("int"), F.lit(1))
+    runs = lines.withColumn("new", new).withColumn("run", F.sum("new").over(in_order))
+    keys = F.transform(F.array_sort(F.collect_list(F.struct("at", "key"))), lambda x: x["key"])
+    runs = runs.groupBy("id", "thread", "run", "level").agg(F.xxhash64(keys).alias("key"))
+    by_run = Window.partitionBy("id").orderBy("run")
+    before = F.struct(F.lag("key").over(by_run).alias("key"), (F.lag("level").over(by_run) - F.col("level")).alias("deeper"))
+    runs = runs.withColumn("before", before)
+    with_before = runs.where("before.key is not null").select(
+        "id", "thread", "level", F.xxhash64("before.key", "before.deeper", "key").alias("key"), F.lit(True).alias("in_context")
+    )
+    return runs.select("id", "thread", "level", "key", F.lit(False).alias("in_context")).unionByName(with_before)
+
+
+def _latest_authors(marks: DataFrame) -> DataFrame:
+    """For everything quoted, the latest earlier message of the thread that wrote it."""
+    wrote = F.when(F.col("level") == 0, F.col("id"))
+    marks = marks.withColumn("block", F.shiftright("id", BLOCK_BITS))
+    place = ["thread", "key", "block"]
+    near = Window.partitionBy(*place).orderBy("id").rangeBetween(Window.unboundedPreceding, -1)
+    far = Window.partitionBy("thread", "key").orderBy("block").rangeBetween(Window.unboundedPreceding, -1)
+    blocks = marks.groupBy(*place).agg(F.max(wrote).alias("last")).withColumn("earlier", F.max("last").over(far))
+    blocks = blocks.where("earlier is not null").select(*[F.col(c).alias(f"of_{c}") for c in place], "earlier")
+    same = F.col("thread").eqNullSafe(F.col("of_thread")) & (F.col("key") == F.col("of_key")) & (F.col("block") == F.col("of_block"))
+    found = marks.withColumn("near", F.max(wrote).over(near)).where("level > 0").join(blocks, same, "left")
+    return found.select("id", "level", F.coalesce("near", "earlier").alias("parent"), "in_context").where("parent is not null")
+
+
+def _authors_of_rare_lines(lines: DataFrame) -> DataFrame:
+    """For quoted lines that few messages of the thread wrote, all earlier ones of them."""
+    written = lines.where("level = 0").select("thread", "key", "id").distinct()
+    rare = written.groupBy("thread", "key").agg(F.count("*").alias("n")).where(F.col("n") <= FEW_AUTHORS)
+    rare = rare.select(F.col("thread").alias("of_thread"), F.col("key").alias("of_key"))
+    same = F.col("thread").eqNullSafe(F.col("of_thread")) & (F.col("key") == F.col("of_key"))
+    authors = written.join(rare, same, "left_semi").select(F.col("thread").alias("of_thread"), F.col("key").alias("of_key"), F.col("id").alias("parent"))
+    found = lines.where("level > 0").join(authors, same & (F.col("parent") < F.col("id")))
+    return found.select("id", "level", "parent", F.lit(False).alias("in_context"))
+
+
 def link_replies(messages: DataFrame) -> DataFrame:
     """The message each message replies to: ``id``, ``parent``.
 
     ``messages`` has ``id`` (unique, later ones larger), ``thread`` and ``text``.
     Only messages with a quoted line that an earlier one of the thread wrote appear.
-    A line that several wrote counts for the first of them.
+    Of several authors the one that wrote most of the quote counts, then one whose own
+    quotes stand before it, then the latest. Of a line or passage that more than
+    ``FEW_AUTHORS`` messages wrote, only the latest is considered.
     """
-    lines = messages.select("id", "thread", F.explode(F.split("text", "\n")).alias("line"))
-    lines = lines.select("id", "thread", quote_level(F.col("line")).alias("level"), passage_key(F.col("line")).alias("key"), F.length("line").alias("size"))
-    lines = stored(lines.where(F.col("key") != passage_key(F.lit(""))), "message-lines")
-    written = lines.where("level = 0").groupBy("thread", "key").agg(F.min("id").alias("parent"))
-    written = written.select(F.col("thread").alias("of_thread"), F.col("key").alias("of_key"), "parent")
-    same = F.col("thread").eqNullSafe(F.col("of_thread")) & (F.col("key") == F.col("of_key")) & (F.col("parent") < F.col("id"))
-    votes = lines.where("level > 0").join(written, same).groupBy("id", "level", "parent").agg(F.sum("size").alias("size"))
-    best = F.max_by("parent", F.struct(-F.col("level"), "size", "parent"))
+    lines = messages.select("id", "thread", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    lines = lines.select("id", "thread", "at", quote_level(F.col("line")).alias("level"), passage_key(F.col("line")).alias("key"), F.length("line").alias("size"))
+    lines = stored(lines.where(F.col("key") != passage_key(F.lit(""))).distinct(), "message-lines")
+    marks = lines.select("id", "thread", "level", "key", F.lit(False).alias("in_context")).unionByName(_passages(lines))
+    found = _latest_authors(marks).unionByName(_authors_of_rare_lines(lines))
+    pairs = stored(found.groupBy("id", "level", "parent").agg(F.max("in_context").alias("in_context")), "reply-candidates")
+    written = lines.where("level = 0").select(F.col("id").alias("parent"), "key").distinct()
+    votes = lines.select("id", "level", "key", "size").join(pairs, ["id", "level"]).join(written, ["parent", "key"])
+    votes = votes.groupBy("id", "level", "parent").agg(F.sum("size").alias("size"), F.max("in_context").alias("in_context"))
+    best = F.max_by("parent", F.struct(-F.col("level"), "size", "in_context", "parent"))
     return votes.groupBy("id").agg(best.alias("parent"))
 
 

@@ -21,11 +21,23 @@ def test_replies_are_linked_and_ordered(spark):
         1: (None, 1, 0, "Shall we meet on Monday?\nThe room is free."),
         2: (1, 1, 1, "Monday is fine."), 3: (2, 1, 2, "Good, see you."), 4: (1, 1, 1, "Is it large?"),
         5: (None, 5, 0, "Other thread."), 6: (None, 6, 0, None), 7: (None, 7, 0, "Hello"), 8: (None, 8, 0, ""),
-        9: (None, 9, 0, "Monday is fine."), 10: (2, 1, 2, "Agreed."),
+        9: (None, 9, 0, "Monday is fine."), 10: (9, 9, 1, "Agreed."),
     }
     assert build_conversations(messages.limit(0)).count() == 0
 
 
+def test_repeated_lines_and_turns(spark):
+    signature = "With kind regards from all of us at the office"
+    rows = [
+        (1, "t", f"Can we start?\n{signature}"), (2, "t", f"Yes.\n{signature}"), (3, "t", f"> Yes.\n> {signature}\nFine."),
+        (11, "u", "Tea?"), (12, "u", "> Tea?\nYes."), (13, "u", ">> Tea?\n> Yes.\nMilk?"), (14, "u", "> Milk?\nYes."),
+        (15, "u", ">> Milk?\n> Yes.\nSugar?"), (16, "u", ">> Tea?\n> Yes.\nNow?"), (9000, "u", "> Yes.\nGood."),
+    ]
+    placed = build_conversations(spark.createDataFrame(rows, "id long, thread string, text string")).collect()
+    parents = {r.id: r.parent for r in placed}
+    assert parents == {1: None, 2: None, 3: 2, 11: None, 12: 11, 13: 12, 14: 13, 15: 14, 16: 12, 9000: 14}
+
+
 def test_long_chains(spark):
     rows = [(i, "t", (f"> line {i - 1}\n" if i else "") + f"line {i}") for i in range(40)]
     placed = build_conversations(spark.createDataFrame(rows, "id long, thread string, text string")).collect()
