@@ -328,6 +328,13 @@ def parse_responses(spark, tables_dir) -> DataFrame:
     return assistant.parse_responses(replies).select("reply_id", "answer", "error")
 
 
+def _stored_replies(replies: DataFrame, name: str) -> DataFrame:
+    """Send the requests once and keep the replies, so that using the result doesn't send them again."""
+    folder = run_folder(replies.sparkSession, name)
+    replies.write.parquet(folder)
+    return replies.sparkSession.read.schema(replies.schema).parquet(folder)
+
+
 def ai_executive_report(spark, tables_dir, transport: assistant.Transport = assistant.offline_transport) -> DataFrame:
     """Ask the model for the executive report of every branch context.
 
@@ -335,14 +342,14 @@ def ai_executive_report(spark, tables_dir, transport: assistant.Transport = assi
     gets the error ``no response``.
     """
     sent = assistant.ask_model(request_payloads(spark, tables_dir), transport)
-    return sent.select("branch", "status", F.col("answer").alias("report"), "error")
+    return _stored_replies(sent.select("branch", "status", F.col("answer").alias("report"), "error"), "executive-report")
 
 
 def ai_question_answers(spark, tables_dir, transport: assistant.Transport = assistant.offline_transport) -> DataFrame:
     """Answer every manager question through the model (see ``ai_executive_report``)."""
     payloads = assistant.request_payloads(question_prompts(spark, tables_dir))
     sent = assistant.ask_model(payloads, transport)
-    return sent.select("question_id", "branch", "status", "answer", "error")
+    return _stored_replies(sent.select("question_id", "branch", "status", "answer", "error"), "question-answers")
 
 
 # ---- snapshots ---------------------------------------------------------------

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -75,6 +76,23 @@ def test_offline_model_calls_report_no_response(spark):
     assert (answered.status, answered.answer, answered.error) == (200, 'ok {"con', None)
 
 
+def test_requests_are_sent_once(spark, scratch_dir):
+    from branchlens.plans import reports
+
+    log = os.path.join(scratch_dir, "sent")
+
+    def counted(bodies):
+        bodies = list(bodies)
+        with open(log, "a") as file:
+            file.write("x" * len(bodies))
+        return [(503, None) for _ in bodies]
+
+    for job in (reports.ai_executive_report, reports.ai_question_answers):
+        replies = job(spark, data_dir("sf0.001"), counted)
+        sent = os.path.getsize(log)
+        assert len(replies.collect()) == len(replies.collect()) > 0 and os.path.getsize(log) == sent
+
+
 def test_question_prompts_skip_empty_questions(spark):
     from branchlens.plans import reports
 
