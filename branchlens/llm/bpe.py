@@ -9,18 +9,21 @@ words that fail are merged step by step.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+import json
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from branchlens.llm.vocabulary import Vocabulary, default_file
+from branchlens.llm.batches import text_slices
+from branchlens.llm.vocabulary import Vocabulary, default_file, token_bytes
 
 NEVER = 2**40  # later than any merge
 LONG_WORD = 256  # bytes
-KNOWN_WORDS = 400_000  # words remembered per task before starting afresh
+KNOWN_BYTES = 50_000_000  # memory for words that a task remembers before starting afresh
+WORD_BYTES = 250  # of it for each word, besides its letters and ids
 SLICE_CHARS = 500_000  # text handled at once
 
 
@@ -46,6 +49,7 @@ class Encoder:
         self.proposals = {word: i for word, i in vocabulary.ids.items() if usable[i]}
         self.longest = max(map(len, self.proposals))
         self.known: dict = {}
+        self.known_bytes = 0
 
     def _merge_step(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The step that merges each pair, NEVER where none does."""
@@ -176,6 +180,7 @@ class Encoder:
         for word, length in zip(plain, lengths):
             start, end = end, end + 4 * length
             self.known[word] = packed[start:end]
+            self.known_bytes += WORD_BYTES + 4 * length + len(word)
         for word in words:
             if not isinstance(word, str):
                 self.known[word] = np.array([self.vocabulary.special[word[0]]], "<u4").tobytes()
@@ -183,33 +188,26 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
         split = [self.vocabulary.words(text) for text in texts]
-        if len(self.known) > KNOWN_WORDS:
+        if self.known_bytes > KNOWN_BYTES:
             self.known.clear()
+            self.known_bytes = 0
         new = {word for words in split for word in words if word not in self.known}
         if new:
             self._learn(list(new))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
-def _slices(texts: pa.Array) -> Iterator[list[str]]:
-    """Consecutive texts of a batch in portions of bounded length; null is an empty text."""
-    part, length = [], 0
-    for value in texts:
-        text = value.as_py() or ""
-        part.append(text)
-        length += len(text)
-        if length >= SLICE_CHARS:
-            yield part
-            part, length = [], 0
-    if part:
-        yield part
+def _decoder(tokens: dict[int, bytes]) -> Callable[[bytes], str]:
+    """Text of packed ids; bytes that aren't UTF-8 become U+FFFD."""
+    return lambda ids: b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
 def encode(text: Column, vocabulary_file: str | None = None) -> Column:
     """Token ids of a text as binary, four little-endian bytes each; empty for null.
 
     Gives what the vocabulary's own library gives without added special tokens;
-    the name of a special token within a text becomes that token.
+    the name of a special token within a text becomes that token. Texts are
+    encoded whole; the longest must fit in a task several times.
     """
     with open(vocabulary_file or default_file(), encoding="utf-8") as file:
         content = file.read()
@@ -217,7 +215,7 @@ def encode(text: Column, vocabulary_file: str | None = None) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(Vocabulary(content))
         for texts in batches:
-            yield pa.array([ids for part in _slices(texts) for ids in encoder.encode(part)], pa.binary())
+            yield pa.array([ids for _, part in text_slices(texts, SLICE_CHARS) for ids in encoder.encode(part)], pa.binary())
 
     # marked so that Spark doesn't encode again for each use of the column
     return F.arrow_udf(run, "binary").asNondeterministic()(text)
@@ -229,14 +227,32 @@ def decode(ids: Column, vocabulary_file: str | None = None) -> Column:
         content = file.read()
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = Vocabulary(content).tokens
+        decoded = _decoder(token_bytes(json.loads(content)))
         for encoded in batches:
-            lists = (np.frombuffer(ids.as_py() or b"", "<u4").tolist() for ids in encoded)
-            yield pa.array([b"".join(map(tokens.__getitem__, x)).decode("utf-8", "replace") for x in lists], pa.string())
+            yield pa.array([decoded(ids.as_py() or b"") for ids in encoded], pa.string())
 
     return F.arrow_udf(run, "string").asNondeterministic()(ids)
 
 
+def encode_and_decode(text: Column, vocabulary_file: str | None = None) -> Column:
+    """Struct of the token ``ids`` of a text, as ``encode`` gives them, and the ``text`` that they decode to.
+
+    Both happen in one Python process with one vocabulary, where ``decode(encode(text))`` needs two.
+    """
+    with open(vocabulary_file or default_file(), encoding="utf-8") as file:
+        content = file.read()
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(Vocabulary(content))
+        decoded = _decoder(encoder.vocabulary.tokens)
+        for texts in batches:
+            done = [(ids, decoded(ids)) for _, part in text_slices(texts, SLICE_CHARS) for ids in encoder.encode(part)]
+            columns = [pa.array([ids for ids, _ in done], pa.binary()), pa.array([text for _, text in done], pa.string())]
+            yield pa.StructArray.from_arrays(columns, names=["ids", "text"])
+
+    return F.arrow_udf(run, "ids binary, text string").asNondeterministic()(text)
+
+
 def token_count(ids: Column) -> Column:
     """Number of tokens in encoded ids."""
     return (F.octet_length(ids) / 4).cast("long")

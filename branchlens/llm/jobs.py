@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchlens.llm import bpe, licenses, mixing, pseudonyms, quality_rules, simhash, site_quality, wordpieces
+from branchlens.llm import (
+    bpe,
+    exact_copies,
+    licenses,
+    middle_filling,
+    mixing,
+    pseudonyms,
+    quality_rules,
+    simhash,
+    site_quality,
+    token_alignment,
+    wordpieces,
+)
 from branchlens.sources.tables import table_path
 
 PSEUDONYM_KEY = "branchlens.pseudonym.key"  # Spark setting that holds the secret
@@ -46,11 +58,10 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of each document, with digests of its token ids and of the text decoded from them."""
-    encoded = read_documents(spark, tables_dir).select("doc_id", bpe.encode(F.col("text")).alias("ids"))
-    decoded = encoded.withColumn("decoded", bpe.decode(F.col("ids")))
-    return decoded.select(
-        "doc_id", bpe.token_count(F.col("ids")).alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"), sha256(F.col("decoded")).alias("decoded_sha256"),
+    done = read_documents(spark, tables_dir).select("doc_id", bpe.encode_and_decode(F.col("text")).alias("done"))
+    return done.select(
+        "doc_id", bpe.token_count(F.col("done.ids")).alias("n_tokens"),
+        F.sha2("done.ids", 256).alias("ids_sha256"), sha256(F.col("done.text")).alias("decoded_sha256"),
     )
 
 
@@ -93,3 +104,23 @@ def word_piece_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words and greedy word pieces of each document."""
     counted = read_documents(spark, tables_dir).select("doc_id", wordpieces.piece_counts(F.col("text")).alias("counts"))
     return counted.select("doc_id", "counts.n_words", "counts.n_tokens")
+
+
+def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The copy that stays for each document, with the size of its group."""
+    return exact_copies.find_copies(read_documents(spark, tables_dir))
+
+
+def filled_middles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with digests of the result and of the text restored from it."""
+    done = middle_filling.fill_in_middle(F.col("text"), F.col("doc_id"))
+    done = read_documents(spark, tables_dir).select("doc_id", done.alias("done")).select("doc_id", "done.*")
+    return done.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", sha256(F.col("text")).alias("output_sha256"),
+        sha256(middle_filling.restore(F.col("text"), F.col("form"))).alias("restored_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document."""
+    return token_alignment.align_tokens(read_documents(spark, tables_dir))

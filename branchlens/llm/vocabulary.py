@@ -31,17 +31,23 @@ def byte_signs() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(other)}
 
 
+def token_bytes(spec: dict) -> dict[int, bytes]:
+    """The bytes of each token of a tokenizer file, special tokens included."""
+    signs, names = byte_signs(), spec["model"]["vocab"]
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    tokens = {i: bytes(signs[c] for c in name) for name, i in names.items() if name not in special}
+    return tokens | {i: name.encode() for name, i in special.items()}
+
+
 class Vocabulary:
     """Tokens as bytes, merges by token id, and special tokens, from a tokenizer file's content."""
 
     def __init__(self, content: str):
         spec = json.loads(content)
-        signs = byte_signs()
         names = spec["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.ids = {bytes(signs[c] for c in name): i for name, i in names.items() if name not in self.special}
-        self.tokens = {i: token for token, i in self.ids.items()}
-        self.tokens |= {i: name.encode() for name, i in self.special.items()}
+        self.tokens = token_bytes(spec)
+        self.ids = {token: i for i, token in self.tokens.items() if i not in self.special.values()}
         pairs = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         self.merges = [(names[a], names[b], names[a + b]) for a, b in pairs]
         self._word, self._latin_word = regex.compile(WORD), re.compile(LATIN_WORD)

@@ -28,15 +28,27 @@ def test_encoding_equals_the_library_and_decodes(spark):
     texts = ODD + mixed_texts(800) + [r.text for r in docs.collect()]
     rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").repartition(4)
     coded = rows.withColumn("ids", bpe.encode(F.col("text"))).withColumn("back", bpe.decode(F.col("ids")))
+    coded = coded.withColumn("both", bpe.encode_and_decode(F.col("text")))
     got = {r.i: r for r in coded.withColumn("n", bpe.token_count(F.col("ids"))).collect()}
     library = Tokenizer.from_file(default_file())
     for i, text in enumerate(texts):
         want = library.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(got[i].ids, "<u4").tolist() == want
         assert got[i].n == len(want)
+        assert tuple(got[i].both) == (got[i].ids, got[i].back)
         assert got[i].back == library.decode(want, skip_special_tokens=False) == (text or "")
 
 
+def test_forgetting_words_changes_nothing(monkeypatch):
+    monkeypatch.setattr(bpe, "KNOWN_BYTES", 2000)
+    with open(default_file(), encoding="utf-8") as file:
+        content = file.read()
+    encoder, library = bpe.Encoder(Vocabulary(content)), Tokenizer.from_file(default_file())
+    for text in mixed_texts(50):
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == library.encode(text).ids
+        assert len(encoder.known) < 100
+
+
 def test_only_failing_words_are_merged(monkeypatch):
     with open(default_file(), encoding="utf-8") as file:
         encoder = bpe.Encoder(Vocabulary(file.read()))
