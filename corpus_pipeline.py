@@ -37,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def tokenise(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Encode the texts, and decode them again as a check on the ids."""
-    encoded = docs.select("doc_id", "source", bpe.encode(F.col("text")).alias("ids"))
-    return encoded.withColumns({"n_tokens": bpe.token_count(F.col("ids")), "text": bpe.decode(F.col("ids"))})
+    done = docs.select("doc_id", "source", bpe.encode_and_decode(F.col("text")).alias("done"))
+    return done.select("doc_id", "source", "done.ids", bpe.token_count(F.col("done.ids")).alias("n_tokens"), "done.text")
 
 
 STAGES = [
