@@ -63,6 +63,14 @@ WORKBOOK_FILES = _schema([
     ("content", T.BinaryType()),
 ])
 
+UPLOADED_WORKBOOKS = _schema([
+    ("path", T.StringType()),
+    ("dataset", T.StringType()),
+    ("modification_time", T.TimestampNTZType()),
+    ("length", T.LongType()),
+    ("content", T.BinaryType()),
+])
+
 ANALYST_QUESTIONS = _schema([
     ("question_id", T.LongType()),
     ("asked_at", T.TimestampNTZType()),
@@ -78,6 +86,15 @@ MODEL_REPLIES = _schema([
     ("body", T.StringType()),
 ])
 
+REQUEST_REPLIES = _schema([
+    ("reply_id", T.LongType()),
+    ("requested_at", T.TimestampNTZType()),
+    ("question_id", T.LongType()),
+    ("branch_code", T.StringType()),
+    ("status", T.IntegerType()),
+    ("body", T.StringType()),
+])
+
 RAW_TABLES: dict[str, T.StructType] = {
     "payments": PAYMENTS,
     "enrollments": ENROLLMENTS,
@@ -85,6 +102,8 @@ RAW_TABLES: dict[str, T.StructType] = {
     "workbook_files": WORKBOOK_FILES,
     "analyst_questions": ANALYST_QUESTIONS,
     "model_replies": MODEL_REPLIES,
+    "uploaded_workbooks": UPLOADED_WORKBOOKS,
+    "request_replies": REQUEST_REPLIES,
 }
 
 # Export headers of each dataset and the canonical column each one feeds,
