@@ -73,6 +73,33 @@ def payment_status_kpis(stu: DataFrame) -> DataFrame:
     )
 
 
+def segment_payment_status(stu: DataFrame) -> DataFrame:
+    """``payment_status_kpis`` for every subset of year, branch, district and village.
+
+    Rows are counted per full combination first, so the cube expands combinations, not
+    students. Villages are counted exactly from the names that occur in a segment.
+    """
+    keys = list(VILLAGE_KEYS)
+    status = F.col("payment_status")
+    counts = stu.groupBy(*keys).agg(
+        F.count_if(status == defaults.PAID).alias("_paid"), F.count_if(status == defaults.INSTALMENT).alias("_instalment")
+    )
+    cube = counts.withColumn("_village", F.col("village")).cube(*keys).agg(
+        F.grouping_id(*keys).cast("long").alias("grouping_id"),
+        F.sum("_paid").alias("paid"), F.sum("_instalment").alias("instalment"), F.count_distinct("_village").alias("villages"),
+    )
+    # a null key means all; groups of rows whose key is missing are left out
+    for place, key in enumerate(reversed(keys)):
+        cube = cube.where((F.col("grouping_id").bitwiseAND(1 << place) != 0) | F.col(key).isNotNull())
+    students = F.col("paid") + F.col("instalment")
+    return cube.withColumn("students", students).select(
+        *keys, "grouping_id", "students", "paid", "instalment",
+        guarded_percent("paid", "students").alias("pct_paid"),
+        guarded_percent("instalment", "students").alias("pct_instalment"),
+        "villages",
+    )
+
+
 def payment_status_drilldown(stu: DataFrame, selection: Selection = Selection()) -> DataFrame:
     """Students per branch, area and status: areas are districts, or the
     villages of the district once a district is selected."""

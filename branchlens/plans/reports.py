@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchlens.functions.codes import branch_name
+from branchlens.functions.formatting import percent_label
 from branchlens.operators import (
     assistant,
     availability,
     cards,
+    collection,
+    data_checks,
     discounts,
     enrollment,
     executive,
@@ -28,6 +31,8 @@ from branchlens.operators import (
     snapshots,
     yearly,
 )
+from branchlens.operators.display import with_display_names
+from branchlens.operators.prepare import prepare_students as prepare_student_rows
 from branchlens.plans.prepared import (
     Prepared,
     prepared_discounts,
@@ -36,8 +41,11 @@ from branchlens.plans.prepared import (
     read_prepared,
     write_prepared,
 )
+from branchlens.schema import ENROLLMENTS
 from branchlens.selection import Selection
+from branchlens.sources.buckets import merge_batch, read_buckets
 from branchlens.sources.tables import read_table
+from branchlens.sources.versions import commit, new_folder
 from branchlens.workdir import run_folder
 
 
@@ -251,6 +259,10 @@ def payment_status_by_village(spark, tables_dir, year=None, branch=None, distric
     return receivables.payment_status_by_village(_stu(spark, tables_dir, year, branch, district, village))
 
 
+def segment_payment_status(spark, tables_dir) -> DataFrame:
+    return receivables.segment_payment_status(prepared_students(spark, tables_dir))
+
+
 def status_crosstab_by_branch(spark, tables_dir, year=None, branch=None, district=None, village=None) -> DataFrame:
     return receivables.status_crosstab_by_branch(_stu(spark, tables_dir, year, branch, district, village))
 
@@ -352,8 +364,103 @@ def ai_question_answers(spark, tables_dir, transport: assistant.Transport = assi
     return _stored_replies(sent.select("question_id", "branch", "status", "answer", "error"), "question-answers")
 
 
-# ---- snapshots ---------------------------------------------------------------
+def assistant_answers(spark, tables_dir, store: str | None = None) -> DataFrame:
+    """The answer to each report and question request, with all replies received so far.
 
-def current_enrollments(spark, tables_dir) -> DataFrame:
-    """Latest snapshot row per registration number over all student exports."""
+    ``store`` keeps the replies between runs (default: a new run folder), so a run
+    may bring new replies only, or the same ones again. It also holds the tables
+    ``answers`` and ``outbox``: the requests without an answer, with their prompts,
+    to be sent next.
+    """
+    base = store or run_folder(spark, "assistant_answers")
+    replies = assistant.parse_responses(read_table(spark, tables_dir, "request_replies"))
+    received = replies.select("reply_id", "requested_at", "question_id", branch_name("branch_code").alias("branch"), "answer", "error")
+    merge_batch(received, os.path.join(base, "replies"), "reply_id", ("requested_at",))
+    stored = read_buckets(spark, os.path.join(base, "replies"), received.schema)
+    reports_asked = report_prompts(spark, tables_dir).select(F.lit(None).cast("long").alias("question_id"), "branch", "prompt")
+    requests = reports_asked.unionByName(question_prompts(spark, tables_dir))
+    folders = {name: new_folder(name) for name in ("answers", "outbox")}
+    path = os.path.join(base, folders["answers"])
+    answered = assistant.answer_requests(requests, stored)
+    answered.write.parquet(path)
+    answered = spark.read.schema(answered.schema).parquet(path)
+    answered.where("answer IS NULL").select("question_id", "branch", "prompt").write.parquet(os.path.join(base, folders["outbox"]))
+    commit(spark, base, folders)
+    return answered.drop("prompt")
+
+
+# ---- collection ----------------------------------------------------------------
+
+def current_enrollments(spark, tables_dir, store: str | None = None) -> DataFrame:
+    """Merge the student exports of ``tables_dir`` into the stored current table and return it.
+
+    ``store`` keeps the newest row per registration number between runs (default: a
+    new run folder). Only the buckets that the exports touch are read and rewritten.
+    """
+    base = store or run_folder(spark, "current_enrollments")
+    merge_batch(read_table(spark, tables_dir, "enrollments"), base)
+    return read_buckets(spark, base, ENROLLMENTS)
+
+
+def _current(spark, tables_dir) -> DataFrame:
     return snapshots.latest_per_key(read_table(spark, tables_dir, "enrollments"))
+
+
+def receivables_history(spark, tables_dir) -> DataFrame:
+    return collection.receivables_history(prepare_student_rows(read_table(spark, tables_dir, "enrollments")))
+
+
+def payment_reconciliation(spark, tables_dir) -> DataFrame:
+    return collection.payment_reconciliation(read_table(spark, tables_dir, "payments"), _current(spark, tables_dir))
+
+
+def open_balances(spark, tables_dir) -> DataFrame:
+    payments, discounts_given = (read_table(spark, tables_dir, name) for name in ("payments", "discount_grants"))
+    return collection.open_balances(_current(spark, tables_dir), payments, discounts_given)
+
+
+# ---- checks of the exports -------------------------------------------------------
+
+def unrecognised_codes(spark, tables_dir) -> DataFrame:
+    p = Prepared.load(spark, tables_dir)
+    found = data_checks.unrecognised_codes(p.transactions, "payments")
+    found = found.union(data_checks.unrecognised_codes(p.students, "enrollments"))
+    return found.union(data_checks.unrecognised_codes(p.discounts, "discount_grants"))
+
+
+def name_spellings(spark, tables_dir) -> DataFrame:
+    fields = {"enrollments": ["school", "district", "village"], "discount_grants": ["discount_name"], "payments": ["payment_method"]}
+    found = [data_checks.name_spellings(read_table(spark, tables_dir, name), name, of) for name, of in fields.items()]
+    return found[0].union(found[1]).union(found[2])
+
+
+def overlapping_exports(spark, tables_dir) -> DataFrame:
+    students = data_checks.overlapping_exports(read_table(spark, tables_dir, "enrollments"), "enrollments", "reg_no")
+    return students.union(data_checks.overlapping_exports(read_table(spark, tables_dir, "payments"), "payments", "receipt_no"))
+
+
+# ---- tables for readers ------------------------------------------------------------
+
+def display_tables(
+    spark, tables_dir, year=None, branch=None, district=None, village=None, output: str | None = None
+) -> DataFrame:
+    """The four on-screen tables with their readers' headings and percent texts.
+
+    Each is written as CSV to a folder of its name under ``output`` (default: a new
+    run folder). Returns all rows as JSON under ``report`` and ``row``.
+    """
+    stu, years = _stu(spark, tables_dir, year, branch, district, village), _stu_years(spark, tables_dir, branch, district, village)
+    tables = {
+        "students_by_school_branch": schools.students_by_school_branch(stu),
+        "year_recap": yearly.year_recap(years),
+        "payment_status_by_district": receivables.payment_status_by_district(stu),
+        "payment_status_by_village": receivables.payment_status_by_village(stu),
+    }
+    base, rows = output or run_folder(spark, "display_tables"), None
+    for name, table in tables.items():
+        texts = {c: percent_label(c) for c in ("pct_paid", "pct_instalment") if c in table.columns}
+        shown = with_display_names(table.withColumns(texts) if texts else table, name)
+        shown.write.mode("overwrite").option("header", True).csv(os.path.join(base, name))
+        part = shown.select(F.lit(name).alias("report"), F.to_json(F.struct(*[F.col(f"`{c}`") for c in shown.columns])).alias("row"))
+        rows = part if rows is None else rows.union(part)
+    return rows

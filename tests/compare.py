@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("payments", "enrollments", "discount_grants", "analyst_questions", "model_replies", "workbook_files")
+TABLES = ("payments", "enrollments", "discount_grants", "analyst_questions", "model_replies", "workbook_files", "request_replies")
 
 
 def _norm(v):
