@@ -1,4 +1,9 @@
-"""Aggregate building blocks shared by the reports."""
+"""Aggregate building blocks shared by the reports.
+
+Reports take prepared tables or partial sums of them (see ``partial_sums``): rows
+that each stand for ``n_rows`` rows. Money columns then hold sums, and ``n_<column>``
+says how many values went into one.
+"""
 
 from __future__ import annotations
 
@@ -14,6 +19,27 @@ def money_sum(c: Column | str) -> Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast("double")
 
 
+def row_count(df: DataFrame, condition: Column | None = None) -> Column:
+    """Number of rows, or of those that meet a condition."""
+    if "n_rows" not in df.columns:
+        return F.count(F.lit(1)) if condition is None else F.count_if(condition)
+    rows = F.col("n_rows") if condition is None else F.when(condition, F.col("n_rows"))
+    return F.coalesce(F.sum(rows), F.lit(0)).cast("long")
+
+
+def value_count(df: DataFrame, column: str) -> Column:
+    """Number of values that aren't null."""
+    counted = f"n_{column}"
+    return F.coalesce(F.sum(counted), F.lit(0)).cast("long") if counted in df.columns else F.count(column)
+
+
+def partial_sums(df: DataFrame, keys: Sequence[str], sums: Sequence[str], counted: Sequence[str]) -> DataFrame:
+    """One row per combination of ``keys``, missing ones included, that stands for all its rows in any report."""
+    return df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_rows"), *[F.sum(c).alias(c) for c in sums], *[F.count(c).alias(f"n_{c}") for c in counted]
+    )
+
+
 def mean_of(total: Column | str, n: Column | str) -> Column:
     """``total / n``; null when ``n`` is zero."""
     return F.try_divide(F.col(total) if isinstance(total, str) else total,
@@ -31,7 +57,7 @@ def non_null(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def frequency(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Row count per combination of non-null keys."""
-    return non_null(df, keys).groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    return non_null(df, keys).groupBy(*keys).agg(row_count(df).alias(name))
 
 
 def most_frequent_first(df: DataFrame, measure: str, keys: Sequence[str]) -> DataFrame:

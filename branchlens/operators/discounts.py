@@ -11,16 +11,18 @@ from branchlens.operators.common import (
     money_sum,
     most_frequent_first,
     non_null,
+    row_count,
     share_of_total,
+    value_count,
 )
 
 
 def discount_kpis(dis: DataFrame) -> DataFrame:
     """One row: recipients, total and mean discount, distinct discount names."""
     kpis = dis.agg(
-        F.count(F.lit(1)).alias("recipients"),
+        row_count(dis).alias("recipients"),
         money_sum("discount_amount").alias("total_discount"),
-        F.count("discount_amount").alias("_amounts"),
+        value_count(dis, "discount_amount").alias("_amounts"),
         F.count_distinct("discount_name").alias("discount_types"),
     )
     return kpis.select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from branchlens.operators.common import frequency, money_sum, most_frequent_first
+from branchlens.operators.common import frequency, money_sum, most_frequent_first, row_count
 
 
 def measure_column(df: DataFrame, name: str) -> Column:
@@ -20,7 +20,7 @@ def student_measures(df: DataFrame) -> list[Column]:
     A measure column the table lacks counts as 0.
     """
     return [
-        F.count(F.lit(1)).alias("students"),
+        row_count(df).alias("students"),
         money_sum(measure_column(df, "package_fee")).alias("package_value"),
         money_sum(measure_column(df, "total_paid")).alias("cash_in"),
         F.abs(money_sum(measure_column(df, "balance"))).alias("outstanding"),
@@ -30,7 +30,7 @@ def student_measures(df: DataFrame) -> list[Column]:
 def partial_measures(df: DataFrame) -> list[Column]:
     """Sums per small group, from which ``total_measures`` gets the figures of larger ones."""
     return [
-        F.count(F.lit(1)).alias("_n"),
+        row_count(df).alias("_n"),
         F.sum(measure_column(df, "package_fee")).alias("_package"),
         F.sum(measure_column(df, "total_paid")).alias("_paid"),
         F.sum(measure_column(df, "balance")).alias("_balance"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from branchlens import defaults
 from branchlens.functions.formatting import guarded_percent, table_percent
-from branchlens.operators.common import frequency, non_null
+from branchlens.operators.common import frequency, non_null, row_count
 from branchlens.selection import Selection
 
 DISTRICT_KEYS = ("academic_year", "branch", "district")
@@ -28,8 +28,8 @@ def status_crosstab(stu: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     status = F.col("payment_status")
     return non_null(stu, keys).groupBy(*keys).agg(
-        F.count_if(status == defaults.PAID).alias("paid"),
-        F.count_if(status == defaults.INSTALMENT).alias("instalment"),
+        row_count(stu, status == defaults.PAID).alias("paid"),
+        row_count(stu, status == defaults.INSTALMENT).alias("instalment"),
     )
 
 
@@ -60,9 +60,9 @@ def payment_status_kpis(stu: DataFrame) -> DataFrame:
     """One row: students, paid, instalment, their headline shares, villages."""
     status = F.col("payment_status")
     kpis = stu.agg(
-        F.count(F.lit(1)).alias("students"),
-        F.count_if(status == defaults.PAID).alias("paid"),
-        F.count_if(status == defaults.INSTALMENT).alias("instalment"),
+        row_count(stu).alias("students"),
+        row_count(stu, status == defaults.PAID).alias("paid"),
+        row_count(stu, status == defaults.INSTALMENT).alias("instalment"),
         F.count_distinct("village").alias("villages"),
     )
     return kpis.select(

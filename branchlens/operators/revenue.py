@@ -11,16 +11,18 @@ from branchlens.operators.common import (
     money_sum,
     most_frequent_first,
     non_null,
+    row_count,
     share_of_total,
+    value_count,
 )
 
 
 def transaction_kpis(trx: DataFrame) -> DataFrame:
     """One row: payment rows, total revenue and mean amount."""
     kpis = trx.agg(
-        F.count(F.lit(1)).alias("transactions"),
+        row_count(trx).alias("transactions"),
         money_sum("amount").alias("revenue"),
-        F.count("amount").alias("_amounts"),
+        value_count(trx, "amount").alias("_amounts"),
     )
     return kpis.select("transactions", "revenue", mean_of("revenue", "_amounts").alias("avg_amount"))
 

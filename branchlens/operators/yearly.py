@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchlens.operators.common import frequency, mean_of, money_sum, non_null
+from branchlens.operators.common import frequency, mean_of, money_sum, non_null, value_count
 
 YEAR = "academic_year"
 
@@ -50,11 +50,11 @@ def year_recap(stu: DataFrame) -> DataFrame:
     """Per year: rows with a student number, package value, cash in, signed
     balance and mean package value."""
     agg = non_null(stu, [YEAR]).groupBy(YEAR).agg(
-        F.count("student_no").alias("students"),
+        value_count(stu, "student_no").alias("students"),
         money_sum("package_fee").alias("package_value"),
         money_sum("total_paid").alias("cash_in"),
         money_sum("balance").alias("balance"),
-        F.count("package_fee").alias("_packages"),
+        value_count(stu, "package_fee").alias("_packages"),
     )
     return agg.select(
         YEAR, "students", "package_value", "cash_in", "balance",

@@ -1,16 +1,15 @@
-"""Refresh of all seven dashboard tabs for one selection.
-
-The three prepared tables are written once, partitioned by academic year and with
-only the columns the reports read. Every report then reads them back, so the
-cleaning runs once, and with a year selected only the year comparison reads the
-other partitions. The tables are stored again when their sources have changed. The
-result is one long table:
-``(tab, report, row)`` with each report row encoded as JSON text.
+"""All seven dashboard tabs for one selection, from stored partial sums.
+
+The exports are cleaned and summed up once. All reports of all selections then read
+only the sums. New exports add sums of their own, so earlier exports are never read
+again. The result is one long table: ``(tab, report, row)`` with each report row
+encoded as JSON text.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,39 +27,30 @@ from branchlens.operators import (
     schools,
     yearly,
 )
-from branchlens.plans.prepared import Prepared, read_prepared, write_prepared
+from branchlens.plans.prepared import PREPARE, RAW_NAMES, Prepared
+from branchlens.plans.sums import SUMS, DashboardSums, write_sums
 from branchlens.selection import Selection
-from branchlens.sources.tables import table_path
+from branchlens.sources import versions
+from branchlens.sources.tables import read_table, table_path
 from branchlens.workdir import run_folder
 
+FILES = "dataset string, source_file string"
 
-# Columns the tab reports read from each prepared table.
-REPORT_COLUMNS = {
-    "transactions": ["academic_year", "branch", "category", "amount", "paid_at", "payment_method"],
-    "students": [
-        "academic_year", "branch", "district", "village", "school", "grade", "category",
-        "payment_status", "student_no", "package_fee", "total_paid", "balance",
-    ],
-    "discounts": ["branch", "discount_name", "discount_amount"],
-}
-
-
-def tab_reports(p: Prepared, sel: Selection, all_years: DataFrame) -> list[tuple[str, str, DataFrame]]:
-    """Every report of the seven tabs as ``(tab, report, frame)``.
 
-    ``all_years`` holds the students of every year; ``p`` may hold the selected year only.
-    """
-    trx = sel.transactions(p.transactions)
-    stu = sel.students(p.students)
-    dis = sel.discounts(p.discounts)
-    years = sel.students_all_years(all_years)
+def tab_reports(sums: DashboardSums, sel: Selection) -> list[tuple[str, str, DataFrame]]:
+    """Every report of the seven tabs as ``(tab, report, frame)``."""
+    trx = sel.transactions(sums.transactions)
+    stu = sel.students(sums.students)
+    by_school = sel.students(sums.schools)
+    dis = sel.discounts(sums.discounts)
+    years = sel.students_all_years(sums.students)
     trx_kpis = revenue.transaction_kpis(trx)
     stu_kpis = enrollment.student_kpis(stu)
     dis_kpis = discounts.discount_kpis(dis)
     status_kpis = receivables.payment_status_kpis(stu)
     exec_kpis = executive.executive_kpis(stu)
     return [
-        ("all", "available_reports", availability.available_reports(p.transactions, all_years, p.discounts, sel)),
+        ("all", "available_reports", availability.available_reports(sums.transactions, sums.students, sums.discounts, sel)),
         ("transactions", "transaction_cards", cards.transaction_cards(trx_kpis, sel.year)),
         ("transactions", "daily_revenue", revenue.daily_revenue(trx)),
         ("transactions", "revenue_by_payment_method", revenue.revenue_by_payment_method(trx)),
@@ -68,8 +58,8 @@ def tab_reports(p: Prepared, sel: Selection, all_years: DataFrame) -> list[tuple
         ("students", "student_cards", cards.student_cards(stu_kpis)),
         ("students", "students_by_category", enrollment.students_by_category(stu)),
         ("students", "students_by_grade", enrollment.students_by_grade(stu)),
-        ("schools_areas", "top_schools", schools.top_schools(stu, 10)),
-        ("schools_areas", "students_by_school_branch", schools.students_by_school_branch(stu)),
+        ("schools_areas", "top_schools", schools.top_schools(by_school, 10)),
+        ("schools_areas", "students_by_school_branch", schools.students_by_school_branch(by_school)),
         ("schools_areas", "grade_share_by_district", schools.grade_share_by_district(stu)),
         ("schools_areas", "grade_share_by_village", schools.grade_share_by_village(stu)),
         ("discounts", "discount_cards", cards.discount_cards(dis_kpis)),
@@ -84,15 +74,15 @@ def tab_reports(p: Prepared, sel: Selection, all_years: DataFrame) -> list[tuple
         ("payment_status", "payment_status_by_district", receivables.payment_status_by_district(stu)),
         ("payment_status", "payment_status_by_village", receivables.payment_status_by_village(stu)),
         ("executive", "executive_cards", cards.executive_cards(exec_kpis)),
-        ("executive", "executive_summary", narrative.executive_summary_for_selection(stu, sel)),
-        ("executive", "summary_context", narrative.summary_context_for_selection(stu, sel)),
+        ("executive", "executive_summary", narrative.executive_summary_for_selection(by_school, sel)),
+        ("executive", "summary_context", narrative.summary_context_for_selection(by_school, sel)),
     ]
 
 
-def refresh(p: Prepared, sel: Selection, all_years: DataFrame) -> DataFrame:
+def refresh(sums: DashboardSums, sel: Selection) -> DataFrame:
     """All reports of a selection as one ``(tab, report, row)`` table."""
     out = None
-    for tab, name, frame in tab_reports(p, sel, all_years):
+    for tab, name, frame in tab_reports(sums, sel):
         rows = frame.select(
             F.lit(tab).alias("tab"), F.lit(name).alias("report"),
             F.to_json(F.struct(*frame.columns)).alias("row"),
@@ -126,19 +116,51 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Recompute every tab for the selection.
 
-    The prepared tables are taken from ``prepared_dir`` when complete ones of the
-    same sources are stored there; otherwise they are prepared into it first
-    (default: a new run folder). The note of their sources is written last.
+    The sums are taken from ``prepared_dir`` when complete ones of the same sources
+    are stored there; otherwise they are made first (default: in a new run folder).
+    The note of their sources is written last.
     """
-    sel = Selection(year, branch, district, village, discount)
     base = prepared_dir or run_folder(spark, "dashboard_refresh")
     marker, state = os.path.join(base, "built_from"), source_state(spark, tables_dir)
+    folders = {name: os.path.join(base, name) for name in SUMS}
     if _built_from(spark, marker) != state:
-        raw = Prepared.load(spark, tables_dir)
         spark.createDataFrame([("",)], "value string").coalesce(1).write.mode("overwrite").text(marker)
-        for name, columns in REPORT_COLUMNS.items():
-            write_prepared(getattr(raw, name).select(*columns), os.path.join(base, name))
+        write_sums(Prepared.load(spark, tables_dir), folders)
         spark.createDataFrame([(state,)], "value string").coalesce(1).write.mode("overwrite").text(marker)
-    read = lambda name, only: read_prepared(spark, os.path.join(base, name), REPORT_COLUMNS[name], only)
-    p = Prepared(read("transactions", year), read("students", year), read("discounts", None))
-    return refresh(p, sel, read("students", None))
+    return refresh(DashboardSums.read(spark, [folders]), Selection(year, branch, district, village, discount))
+
+
+def incremental_dashboard(
+    spark: SparkSession, tables_dir: str, store: str, year: str | None = None, branch: str | None = None,
+    district: str | None = None, village: str | None = None, discount: str | None = None,
+) -> DataFrame:
+    """Add the new exports in ``tables_dir`` to ``store`` and return every tab over all exports received so far.
+
+    An export file counts once: all its rows must come together, and a file that
+    comes again changes nothing. Earlier exports are not read, only their sums. The
+    new sums, the list of counted files and the reports become visible together.
+    """
+    known = versions.current_folders(spark, store)
+    batches = {name.split("/")[0] for name in known if "/" in name}
+    counted = [known[f"{batch}/files"] for batch in batches]
+    counted = spark.read.schema(FILES).parquet(*counted) if counted else spark.createDataFrame([], FILES)
+    new, files = {}, None
+    for dataset, raw in RAW_NAMES.items():
+        rows = read_table(spark, tables_dir, raw)
+        done = counted.where(F.col("dataset") == dataset).select("source_file")
+        new[dataset] = rows.join(done, "source_file", "left_anti")
+        part = new[dataset].select(F.lit(dataset).alias("dataset"), "source_file").distinct()
+        files = part if files is None else files.union(part)
+
+    batch = uuid.uuid4().hex
+    added = {f"{batch}/{name}": versions.new_folder(name) for name in (*SUMS, "files")}
+    path = lambda name: os.path.join(store, added[f"{batch}/{name}"])
+    files.write.parquet(path("files"))
+    write_sums(Prepared(**{dataset: PREPARE[dataset](rows) for dataset, rows in new.items()}), {name: path(name) for name in SUMS})
+    parts = [{name: known[f"{earlier}/{name}"] for name in SUMS} for earlier in batches]
+    sums = DashboardSums.read(spark, [*parts, {name: path(name) for name in SUMS}])
+    reports = refresh(sums, Selection(year, branch, district, village, discount))
+    added["reports"] = versions.new_folder("reports")
+    reports.write.parquet(os.path.join(store, added["reports"]))
+    versions.commit(spark, store, added)
+    return spark.read.schema(reports.schema).parquet(os.path.join(store, added["reports"]))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from branchlens.plans.dashboard import refresh
 from branchlens.plans.ingest_jobs import EXPORT_FOLDER
 from branchlens.plans.prepared import PREPARE, Prepared, write_prepared
+from branchlens.plans.sums import SUMS, DashboardSums, write_sums
 from branchlens.selection import Selection
 from branchlens.sources import ingest, versions
 from branchlens.sources.conform import conform_rows
@@ -82,7 +83,10 @@ def dashboard_from_exports(
     folders = load_exports(listing, uploads, base, folder)
     prepared = Prepared.read(spark, {name: os.path.join(base, folders[name]) for name in PREPARE})
     folders["reports"] = versions.new_folder("reports")
-    reports = refresh(prepared, Selection(year, branch, district, village, discount), prepared.students)
+    folders |= {f"{name}_sums": versions.new_folder(f"{name}_sums") for name in SUMS}
+    sums = {name: os.path.join(base, folders[f"{name}_sums"]) for name in SUMS}
+    write_sums(prepared, sums)
+    reports = refresh(DashboardSums.read(spark, [sums]), Selection(year, branch, district, village, discount))
     reports.write.parquet(os.path.join(base, folders["reports"]))
     versions.commit(spark, base, folders)
     return spark.read.schema(reports.schema).parquet(os.path.join(base, folders["reports"]))

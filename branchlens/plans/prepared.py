@@ -89,6 +89,9 @@ PREPARE: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+RAW_NAMES = {"transactions": "payments", "students": "enrollments", "discounts": "discount_grants"}
+
+
 def read_exported(spark: SparkSession, path: str, dataset: str) -> DataFrame:
     """A prepared table that was made from exports."""
     schema = PREPARE[dataset](spark.createDataFrame([], conformed_schema(dataset))).schema
@@ -96,21 +99,21 @@ def read_exported(spark: SparkSession, path: str, dataset: str) -> DataFrame:
     return read_prepared(spark, path, schema.names, schema=with_key)
 
 
-def _prepared(spark: SparkSession, tables_dir: str, dataset: str, raw: str) -> DataFrame:
+def _prepared(spark: SparkSession, tables_dir: str, dataset: str) -> DataFrame:
     """The stored prepared table if the folder has one, otherwise the cleaned raw one."""
     folder = current_folders(spark, tables_dir).get(dataset)
     if folder is None:
-        return PREPARE[dataset](read_table(spark, tables_dir, raw))
+        return PREPARE[dataset](read_table(spark, tables_dir, RAW_NAMES[dataset]))
     return read_exported(spark, folder, dataset)
 
 
 def prepared_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _prepared(spark, tables_dir, "transactions", "payments")
+    return _prepared(spark, tables_dir, "transactions")
 
 
 def prepared_students(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _prepared(spark, tables_dir, "students", "enrollments")
+    return _prepared(spark, tables_dir, "students")
 
 
 def prepared_discounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _prepared(spark, tables_dir, "discounts", "discount_grants")
+    return _prepared(spark, tables_dir, "discounts")
