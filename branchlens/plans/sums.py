@@ -8,6 +8,7 @@ as many rows as there are students.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +29,15 @@ SUMS: dict[str, tuple[str, list[str], list[str], list[str]]] = {
 
 
 def write_sums(p: Prepared, folders: Mapping[str, str]) -> None:
-    """Store each table of sums in its folder."""
-    for name, (source, *columns) in SUMS.items():
+    """Store each table of sums in its folder, all at once so that small tables don't wait for each other."""
+
+    def write(name: str) -> None:
+        source, *columns = SUMS[name]
         partial_sums(getattr(p, source), *columns).write.mode("overwrite").parquet(folders[name])
 
+    with ThreadPoolExecutor(len(SUMS)) as pool:
+        list(pool.map(write, SUMS))
+
 
 @dataclass(frozen=True)
 class DashboardSums:
