@@ -11,9 +11,10 @@ always reported.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ WORD_BYTES = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(25
 NOTICES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
 
 _V = r"(?: version)?(?: v)? ?"  # "version 2", "v2", "2"
+_NONE = r"(?! (?:version |v ?)?\d)"  # no version follows, so the usual one is meant
 # License names as their words appear in texts: label, keyword that must occur, name, identifier.
 FAMILIES: list[tuple[str, str, str, str]] = [
     ("agpl-3.0", "affero", rf"(?:gnu )?affero general public license{_V}3(?: 0)?", r"agpl ?v?3(?: 0)?"),
@@ -33,7 +35,7 @@ FAMILIES: list[tuple[str, str, str, str]] = [
     ("gpl-3.0", "general", rf"(?:gnu )?general public license{_V}3(?: 0)?", r"gpl ?v?3(?: 0)?"),
     ("lgpl-2.1", "lesser", rf"(?:gnu )?lesser general public license{_V}2 1", r"lgpl ?v?2 1"),
     ("lgpl-3.0", "lesser", rf"(?:gnu )?lesser general public license{_V}3(?: 0)?", r"lgpl ?v?3(?: 0)?"),
-    ("gfdl-1.3", "documentation", rf"(?:gnu )?free documentation license(?:{_V}1 3)?", r"gfdl 1 3"),
+    ("gfdl-1.3", "documentation", rf"(?:gnu )?free documentation license(?:{_V}1 3|{_NONE})", r"gfdl 1 3"),
     ("apache-1.1", "apache", rf"apache(?: software)? license{_V}1 1", r"apache 1 1"),
     ("apache-2.0", "apache", rf"apache(?: software)? license{_V}2(?: 0)?", r"apache 2(?: 0)?"),
     ("mit", "mit", r"mit license", r"mit"),
@@ -47,29 +49,29 @@ FAMILIES: list[tuple[str, str, str, str]] = [
     ("mpl-2.0", "mozilla", rf"mozilla public license{_V}2(?: 0)?", r"mpl 2(?: 0)?"),
     ("epl-1.0", "eclipse", rf"eclipse public license{_V}1(?: 0)?", r"epl 1(?: 0)?"),
     ("epl-2.0", "eclipse", rf"eclipse public license{_V}2(?: 0)?", r"epl 2(?: 0)?"),
-    ("cddl-1.0", "distribution", rf"common development and distribution license(?:{_V}1(?: 0)?)?", r"cddl 1(?: 0)?"),
+    ("cddl-1.0", "distribution", rf"common development and distribution license(?:{_V}1(?: 0)?|{_NONE})", r"cddl 1(?: 0)?"),
     ("cpl-1.0", "common", rf"common public license{_V}1(?: 0)?", r"cpl 1(?: 0)?"),
-    ("eupl-1.2", "european", rf"european union public licence(?:{_V}1 2)?", r"eupl 1 2"),
-    ("artistic-2.0", "artistic", rf"artistic license(?:{_V}2(?: 0)?)?", r"artistic 2(?: 0)?"),
-    ("bsl-1.0", "boost", rf"boost software license(?:{_V}1(?: 0)?)?", r"bsl 1(?: 0)?"),
-    ("busl-1.1", "business", rf"business source license(?:{_V}1 1)?", r"busl 1 1"),
+    ("eupl-1.2", "european", rf"european union public licence(?:{_V}1 2|{_NONE})", r"eupl 1 2"),
+    ("artistic-2.0", "artistic", rf"artistic license(?:{_V}2(?: 0)?|{_NONE})", r"artistic 2(?: 0)?"),
+    ("bsl-1.0", "boost", rf"boost software license(?:{_V}1(?: 0)?|{_NONE})", r"bsl 1(?: 0)?"),
+    ("busl-1.1", "business", rf"business source license(?:{_V}1 1|{_NONE})", r"busl 1 1"),
     ("zlib", "zlib", r"zlib license", r"zlib"),
     ("unlicense", "unlicense", r"the unlicense", r"unlicense"),
     ("wtfpl", "wtfpl", r"wtfpl(?: license)?", r"wtfpl"),
-    ("ofl-1.1", "font", rf"(?:sil )?open font license(?:{_V}1 1)?", r"ofl 1 1"),
-    ("psf-2.0", "python", rf"python software foundation license(?:{_V}2(?: 0)?)?", r"psf 2(?: 0)?"),
+    ("ofl-1.1", "font", rf"(?:sil )?open font license(?:{_V}1 1|{_NONE})", r"ofl 1 1"),
+    ("psf-2.0", "python", rf"python software foundation license(?:{_V}2(?: 0)?|{_NONE})", r"psf 2(?: 0)?"),
     ("postgresql", "postgresql", r"postgresql license", r"postgresql"),
     ("ms-pl", "microsoft", r"microsoft public license", r"ms pl"),
     ("ms-rl", "microsoft", r"microsoft reciprocal license", r"ms rl"),
-    ("afl-3.0", "academic", rf"academic free license(?:{_V}3(?: 0)?)?", r"afl 3(?: 0)?"),
-    ("osl-3.0", "open", rf"open software license(?:{_V}3(?: 0)?)?", r"osl 3(?: 0)?"),
-    ("odbl-1.0", "database", r"open database license(?: 1 0)?", r"odbl 1(?: 0)?"),
-    ("odc-by-1.0", "commons", r"open data commons attribution license(?: 1 0)?", r"odc by 1(?: 0)?"),
-    ("pddl-1.0", "dedication", r"public domain dedication and license(?: 1 0)?", r"pddl 1(?: 0)?"),
+    ("afl-3.0", "academic", rf"academic free license(?:{_V}3(?: 0)?|{_NONE})", r"afl 3(?: 0)?"),
+    ("osl-3.0", "open", rf"open software license(?:{_V}3(?: 0)?|{_NONE})", r"osl 3(?: 0)?"),
+    ("odbl-1.0", "database", rf"open database license(?: 1 0|{_NONE})", r"odbl 1(?: 0)?"),
+    ("odc-by-1.0", "commons", rf"open data commons attribution license(?: 1 0|{_NONE})", r"odc by 1(?: 0)?"),
+    ("pddl-1.0", "dedication", rf"public domain dedication and license(?: 1 0|{_NONE})", r"pddl 1(?: 0)?"),
     ("ncsa", "illinois", r"university of illinois ncsa open source license", r"ncsa"),
-    ("upl-1.0", "universal", r"universal permissive license(?: v?1 0)?", r"upl 1(?: 0)?"),
-    ("elastic-2.0", "elastic", r"elastic license(?: v?2(?: 0)?)?", r"elastic 2(?: 0)?"),
-    ("sspl-1.0", "server", r"server side public license(?: v?1)?", r"sspl 1(?: 0)?"),
+    ("upl-1.0", "universal", rf"universal permissive license(?: v?1 0|{_NONE})", r"upl 1(?: 0)?"),
+    ("elastic-2.0", "elastic", rf"elastic license(?: v?2(?: 0)?|{_NONE})", r"elastic 2(?: 0)?"),
+    ("sspl-1.0", "server", rf"server side public license(?: v?1|{_NONE})", r"sspl 1(?: 0)?"),
     ("cc0-1.0", "cc0", r"cc0(?: 1 0)?(?: universal)?", r"cc0 1(?: 0)?"),
 ]
 # Creative Commons terms: identifier, wording.
@@ -92,6 +94,10 @@ UNVERSIONED = [
     ("mpl", "mozilla", r"mozilla public licen[cs]e"), ("mpl", "mpl", r"under (?:the )?mpl"),
     ("epl", "eclipse", r"eclipse public licen[cs]e"), ("epl", "epl", r"under (?:the )?epl"),
     ("cpl", "common", r"common public licen[cs]e"), ("gfdl", "gfdl", r"gfdl"),
+    ("gfdl", "documentation", r"(?:gnu )?free documentation licen[cs]e"), ("artistic", "artistic", r"artistic licen[cs]e"),
+    ("ofl", "font", r"open font licen[cs]e"), ("afl", "academic", r"academic free licen[cs]e"),
+    ("eupl", "european", r"european union public licen[cs]e"), ("osl", "open", r"open software licen[cs]e"),
+    ("cddl", "distribution", r"common development and distribution licen[cs]e"),
 ]
 _UP_TO = r"(?: [^ ]+){0,250}? "  # the words of a text between two of its passages
 _BSD = r"redistribution and use in source and binary forms"
@@ -133,6 +139,7 @@ STATEMENTS = [
     (3, "under", "under (?:the )?(?:terms of )?(?:the )?(?:{name}|{identifier})"),
     (3, "license", "license {identifier}"),
     (2, "", "{name}"),
+    (2, "licensed", "licensed under (?:[^ ]+ ){{1,8}}?(?:and|or) (?:the )?{identifier}"),
 ]
 NOTICE_PRIORITY = 1
 TOP_PRIORITY = 4
@@ -189,34 +196,47 @@ def words_of(text: str) -> bytes:
     return b" ".join(text.encode("utf-8", "replace").lower().translate(WORD_BYTES).split())
 
 
+def word_places(words: bytes) -> Callable[[int], int]:
+    """Number of words before a place in a text of words."""
+    spaces = np.flatnonzero(np.frombuffer(words, np.uint8) == ord(" "))
+    return lambda at: int(np.searchsorted(spaces, at))
+
+
 def detect(words: bytes, rules: list[Rule]) -> list[Detection]:
-    """Licenses stated in a text; contained detections of no higher priority are dropped."""
-    place = lambda at: words.count(b" ", 0, at)
+    """Licenses stated in a text, strongest first; contained detections of no higher priority are dropped."""
     found: list[Detection] = []
     occurs: dict[bytes, bool] = {}
+    place = None
     for rule in rules:
         for key in (rule.needed, *rule.keywords):
             if key not in occurs:
                 occurs[key] = key in words
         if occurs[rule.needed] and any(occurs[key] for key in rule.keywords):
             for match in rule.pattern.finditer(words):
+                place = place or word_places(words)
                 found.append(Detection(rule.label, rule.priority, place(match.start()), place(match.end()) + 1))
-    found.sort(key=lambda d: (-d.priority, d.start - d.end, d.start, d.label))
-    kept: list[Detection] = []
-    for one in found:
-        if not any(k.start <= one.start and one.end <= k.end for k in kept):
-            kept.append(one)
-    return kept
+    return sorted(outermost(found), key=lambda d: (-d.priority, d.start - d.end, d.start, d.label))
+
+
+def outermost(found: list[Detection]) -> Iterator[Detection]:
+    """Detections that no other of the same or a higher priority contains; of equal ones the first by label.
+
+    For each priority one pass in the order of starts, which remembers how far the detections reach.
+    """
+    for priority in {d.priority for d in found}:
+        reach = -1
+        rivals = [d for d in found if d.priority >= priority]
+        for one in sorted(rivals, key=lambda d: (d.start, d.priority == priority, -d.end, d.label)):
+            if one.priority == priority and one.end > reach:
+                yield one
+            reach = max(reach, one.end)
 
 
 def notices(words: bytes, patterns: dict[str, re.Pattern]) -> list[Detection]:
     """All places of the fixed notices."""
-    place = lambda at: words.count(b" ", 0, at)
-    return [
-        Detection(label, NOTICE_PRIORITY, place(m.start()), place(m.end()) + 1)
-        for label, pattern in patterns.items()
-        for m in pattern.finditer(words)
-    ]
+    matches = [(label, match) for label, pattern in patterns.items() for match in pattern.finditer(words)]
+    place = word_places(words) if matches else None
+    return [Detection(label, NOTICE_PRIORITY, place(m.start()), place(m.end()) + 1) for label, m in matches]
 
 
 SCAN_FIELDS = "n_words long, notices array<struct<label string, start long>>, licenses array<struct<label string, start long>>, score double"

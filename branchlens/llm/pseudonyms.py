@@ -151,7 +151,7 @@ def _date(value: str, key: bytes) -> str | None:
 # What is looked for, in order of precedence; a match that a check rejects stays as it is.
 FORMATS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _email),
-    "secret": (SECRET_NAME + r"\S{6,}|\b(?!(?P<same>[0-9a-fA-F])(?P=same){256,}\b)[0-9a-fA-F]{32,}\b|\b(?:AKIA|ASIA)[0-9A-Z]{16}\b|\b(?:sk|pk|ghp|gho|xox[abp])[-_][A-Za-z0-9_-]{16,}", _secret),
+    "secret": (SECRET_NAME + r"\S{6,}|\b(?!(?P<same>[0-9a-fA-F])(?P=same)*\b)[0-9a-fA-F]{32,}\b|\b(?:AKIA|ASIA)[0-9A-Z]{16}\b|\b(?:sk|pk|ghp|gho|xox[abp])[-_][A-Za-z0-9_-]{16,}", _secret),
     "iban": (r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _iban),
     "date": (
         r"(?<![\d./-])(?:\d{4}(?P<d1>[-/.])\d{1,2}(?P=d1)\d{1,2}|\d{1,2}(?P<d2>[-/.])\d{1,2}(?P=d2)\d{4})(?![\d/-])",

@@ -3,10 +3,10 @@
 Rules on one document: too few words, or too many words in repeated passages.
 The rule across documents finds boilerplate: lines that many distinct documents
 of a host share. They are removed, and a document with too little text left is
-rejected. Copies of one document count once, also with a few edits, so a text
-that was copied often isn't taken for boilerplate. Copies are recognised by
-signatures of many word pairs: different texts differ in all of them even if they
-use the same words, while a few edits leave some signature as it is.
+rejected. A line that stands in many different texts is only a candidate, since
+these may be copies of one document with a few edits each. So they are counted
+again by what they hold besides the candidates. Pages of one site differ there,
+however much boilerplate they share; copies have nearly nothing there or nearly the same.
 
 Everything is Spark expressions. Words are runs without ASCII white space.
 """
@@ -95,6 +95,11 @@ def line_key(line: Column) -> Column:
     return F.xxhash64(F.lower(F.btrim(line, F.lit(SPACE))))
 
 
+def line_keys(text: Column) -> Column:
+    """Distinct hashes of a text's lines."""
+    return F.array_distinct(F.transform(F.split(text, "\n"), line_key))
+
+
 def copy_signatures(words: Column) -> Column:
     """Hashes of different choices of word pairs, of which copies with few edits share some."""
     pairs = F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1)))
@@ -123,6 +128,24 @@ def edited_copies(rows: DataFrame) -> DataFrame:
     return signed.join(shared, same).groupBy("host", "copy").agg(F.min("document").alias("document"))
 
 
+def candidate_lines(rows: DataFrame, max_documents: int, max_share: float) -> DataFrame:
+    """Per host, the hashes ``candidates`` of lines in too many different texts, and its number ``size`` of texts.
+
+    A host of d texts with n lines in all has at most n / (max_share * d) of them, so
+    the array is bounded by the mean text, not by the host's size.
+    """
+    # the blank line's hash stands in every text once, and so counts the host's texts
+    blank = line_key(F.lit(""))
+    lines = F.explode(F.array_union(line_keys(F.col("text")), F.array(blank)))
+    keys = rows.select("host", F.xxhash64("text").alias("document"), lines.alias("line")).distinct()
+    held = keys.groupBy("host", "line").agg(F.count("*").alias("held"))
+    held = stored(held.where(F.col("held") > max_documents), "common-lines")
+    sizes = held.where(F.col("line") == blank).select(F.col("host").alias("sized_host"), F.col("held").alias("size"))
+    often = held.where(F.col("line") != blank).join(sizes, F.col("host").eqNullSafe(F.col("sized_host")))
+    often = often.where(F.col("held") > F.col("size") * max_share)
+    return often.groupBy("host", "size").agg(F.collect_list("line").alias("candidates"))
+
+
 def boilerplate_lines(
     docs: DataFrame,
     text: str = "text",
@@ -132,34 +155,24 @@ def boilerplate_lines(
 ) -> DataFrame:
     """Per host, the hashes of lines that too many of its distinct documents share.
 
-    Returns ``host`` and ``lines`` (array of hashes), one row per host with such
-    lines. A host of d distinct documents with n lines in all has at most
-    n / (max_share * d) of them, so the array is bounded by the mean document, not
-    by the host's size.
+    Returns ``host`` and ``lines`` (array of hashes), one row per host with such lines.
     """
     rows = docs.select(F.col(host).alias("host"), F.col(text).alias("text")).where(F.col("text").isNotNull())
-    rows = rows.withColumn("copy", F.xxhash64("text"))
-    copies = stored(edited_copies(rows), "edited-copies")
-    copies = copies.select(F.col("host").alias("of_host"), F.col("copy").alias("of_copy"), "document")
-    same = F.col("host").eqNullSafe(F.col("of_host")) & (F.col("copy") == F.col("of_copy"))
-    lines = F.array_distinct(F.transform(F.split("text", "\n"), line_key))
-    keyed = rows.select("host", "copy", lines.alias("lines")).join(copies, same, "left")
-    keyed = keyed.select("host", F.coalesce("document", "copy").alias("document"), "lines")
-    # the blank line's hash stands in every document once, and so counts the host's documents
-    blank = line_key(F.lit(""))
-    keys = keyed.select("host", "document", F.explode(F.array_union("lines", F.array(blank))).alias("line"))
-    held = stored(
-        keys.distinct().groupBy("host", "line").agg(F.count("*").alias("held")).where(F.col("held") > max_documents),
-        "common-lines",
-    )
-    sizes = held.where(F.col("line") == blank).select(F.col("host").alias("sized_host"), F.col("held").alias("size"))
-    return (
-        held.where(F.col("line") != blank)
-        .join(sizes, F.col("host").eqNullSafe(F.col("sized_host")))
-        .where(F.col("held") > F.col("size") * max_share)
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_list("line")).alias("lines"))
-    )
+    found = stored(candidate_lines(rows, max_documents, max_share), "candidate-lines")
+    found = found.withColumnRenamed("host", "of_host")
+    held = rows.join(found, F.col("host").eqNullSafe(F.col("of_host")))
+    held = held.withColumn("shared", F.array_intersect(line_keys(F.col("text")), "candidates")).where(F.size("shared") > 0)
+    own = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("candidates", line_key(line)))
+    held = held.select("host", "size", "shared", F.array_join(own, "\n").alias("text")).withColumn("copy", F.xxhash64("text"))
+
+    copies = stored(edited_copies(held), "edited-copies")
+    copies = copies.select(F.col("host").alias("copied_host"), F.col("copy").alias("of_copy"), "document")
+    same = F.col("host").eqNullSafe(F.col("copied_host")) & (F.col("copy") == F.col("of_copy"))
+    keys = held.select("host", "size", "copy", F.explode("shared").alias("line")).distinct().join(copies, same, "left")
+    counted = keys.select("host", "size", F.coalesce("document", "copy").alias("document"), "line").distinct()
+    counted = counted.groupBy("host", "size", "line").agg(F.count("*").alias("held"))
+    often = (F.col("held") > max_documents) & (F.col("held") > F.col("size") * max_share)
+    return counted.where(often).groupBy("host").agg(F.sort_array(F.collect_list("line")).alias("lines"))
 
 
 def check_quality(

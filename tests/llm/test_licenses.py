@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,3 +64,32 @@ def test_notices_equal_a_plain_search(spark):
         assert (got[r.doc_id].score > 0) == bool(want or got[r.doc_id].licenses)
         stated += bool(want)
     assert stated > 5
+
+
+def labels_in(text):
+    return {d.label for d in licenses.detect(licenses.words_of(text), licenses.build_rules())}
+
+
+@pytest.mark.parametrize("text, wanted", [
+    ("GNU Free Documentation License, Version 1.2", {"gfdl"}), ("GNU Free Documentation License, Version 1.3", {"gfdl-1.3"}),
+    ("GNU Free Documentation License", {"gfdl-1.3"}), ("Artistic License 1.0", {"artistic"}), ("Artistic License 2.0", {"artistic-2.0"}),
+    ("SIL Open Font License v1.0", {"ofl"}), ("Academic Free License 2.1", {"afl"}), ("European Union Public Licence v1.1", {"eupl"}),
+    ("Licensed under MIT and Apache 2.0", {"mit", "apache-2.0"}), ("licensed under the MIT license or the GPL 3", {"mit", "gpl-3.0"}),
+])
+def test_versions_and_several_licenses(text, wanted):
+    assert labels_in(text) == wanted
+
+
+def test_contained_detections_against_all_pairs():
+    pick = random.Random(2)
+    found = [licenses.Detection(pick.choice("abc"), pick.randrange(3), a := pick.randrange(40), a + pick.randrange(1, 12)) for _ in range(300)]
+    order = sorted(found, key=lambda d: (-d.priority, d.start - d.end, d.start, d.label))
+    wanted = [d for i, d in enumerate(order) if not any(k.start <= d.start and d.end <= k.end for k in order[:i])]
+    assert sorted(licenses.outermost(found)) == sorted(wanted)
+
+
+def test_a_long_text_full_of_license_names():
+    text = "Licensed under the MIT license. See the Apache License 2.0 and the GPL. " * 70_000
+    start = time.process_time()
+    assert {"mit", "apache-2.0"} <= labels_in(text)
+    assert time.process_time() - start < 60

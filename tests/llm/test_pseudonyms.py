@@ -66,3 +66,10 @@ def test_column(spark):
     got = [tuple(r.done) for r in docs.select(p.with_pseudonyms(F.col("text"), "secret").alias("done")).collect()]
     assert got[0] == (None, 0) and got[1] == ("", 0) and got[2] == got[3] and got[2][1] == 1 and got[5][1] == 0
     assert got[4][0].endswith(got[2][0][2:])
+
+
+def test_runs_of_one_digit_stay_whatever_their_length():
+    """Made-up strings; a filler of one repeated sign is no secret."""
+    for length in (32, 256, 257, 5000):
+        assert pseudonyms.pseudonymise("0" * length, b"key") == ("0" * length, 0)
+        assert pseudonyms.pseudonymise("0" * length + "a1", b"key")[1] == 1

@@ -6,12 +6,11 @@ import os
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from branchlens.llm import quality_rules
 from tests.conftest import data_dir
 
-FIELDS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-
-
 def plain_measures(text):
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
@@ -69,6 +68,28 @@ def test_different_texts_of_the_same_words_count_each(spark):
         assert r.quality.clean_text == (r.text.split("\n")[1] if r.source == "a" else r.text)
 
 
+def test_pages_that_share_most_of_their_text_count_each(spark):
+    """Made-up pages with 200 words of shared lines and some of their own."""
+    shared = "\n".join(own_words(1000 + i) for i in range(8))[:1400]
+    pages = [(i, f"{shared}\n" + " ".join(f"page{i}word{j}" for j in range(25 if i < 400 else 60)), "few" if i < 400 else "more") for i in range(800)]
+    docs = spark.createDataFrame(pages, "doc_id long, text string, source string")
+    for r in quality_rules.check_quality(docs).collect():
+        assert r.quality.clean_text == r.text.split("\n")[-1] and r.quality.kept
+
+
+def test_common_lines_equal_a_plain_count(spark):
+    """Made-up pages without copies, with lines drawn from a few."""
+    pick, lines = random.Random(9), [own_words(i) for i in range(30)]
+    pages = [(i, "\n".join([*pick.sample(lines, pick.randrange(9)), own_words(100 + i)]), f"host{i % 3}") for i in range(240)]
+    docs = spark.createDataFrame(pages, "doc_id long, text string, source string")
+    found = {r.host: set(r.lines) for r in quality_rules.boilerplate_lines(docs, max_documents=10, max_share=0.15).collect()}
+    hashes = {r.line: r.key for r in spark.createDataFrame([(x,) for x in lines], "line string").withColumn("key", quality_rules.line_key(F.col("line"))).collect()}
+    for host in ("host0", "host1", "host2"):
+        texts = [text.split("\n") for _, text, of in pages if of == host]
+        held = {line: sum(line in text for text in texts) for line in lines}
+        assert found[host] == {hashes[line] for line, n in held.items() if n > max(10, 0.15 * len(texts))}
+
+
 def test_keep_good_returns_the_same_columns(spark):
     rows = [(1, own_words(1), "a", 7), (1, own_words(1), "a", 7), (None, own_words(2), None, None), (3, "short", "a", 0), (4, None, "a", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, quality int")
