@@ -71,5 +71,5 @@ def test_column(spark):
 def test_runs_of_one_digit_stay_whatever_their_length():
     """Made-up strings; a filler of one repeated sign is no secret."""
     for length in (32, 256, 257, 5000):
-        assert pseudonymise("0" * length, b"key") == ("0" * length, 0)
-        assert pseudonymise("0" * length + "a1", b"key")[1] == 1
+        assert p.pseudonymise("0" * length, b"key") == ("0" * length, 0)
+        assert p.pseudonymise("0" * length + "a1", b"key")[1] == 1
