@@ -5,13 +5,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchlens.plans.ingest_jobs import EXPORT_FOLDER
 from branchlens.schema import RAW_TABLES
 from branchlens.sources.ingest import load_record
+from branchlens.sources.versions import current_folders
 from branchlens.streaming.ingest import start_ingest_stream
 from branchlens.streaming.reports import (
     payment_status_counts,
@@ -47,10 +47,8 @@ def _run(query) -> None:
 
 def _result(spark: SparkSession, state: str, empty: DataFrame) -> DataFrame:
     """The result table, or ``empty`` when no batch has run yet."""
-    try:
-        return spark.read.parquet(os.path.join(state, "result"))
-    except AnalysisException:
-        return empty
+    folder = current_folders(spark, state).get("result")
+    return spark.read.schema(empty.schema).parquet(folder) if folder else empty
 
 
 def streaming_payment_status(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ from branchlens.operators.common import money_sum, non_null
 from branchlens.operators.prepare import prepare_students, prepare_transactions
 from branchlens.operators.receivables import DISTRICT_KEYS, status_crosstab
 from branchlens.functions.formatting import table_percent
+from branchlens.sources.versions import replace_table
 
 
 def payment_status_counts(student_rows: DataFrame) -> DataFrame:
@@ -43,17 +44,18 @@ def revenue_by_day_counts(payment_rows: DataFrame) -> DataFrame:
     )
 
 
-def _rewrite(result_path: str, finish=None):
+def _rewrite(state_dir: str, finish=None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = finish(batch) if finish else batch
-        out.write.mode("overwrite").parquet(result_path)
+        replace_table(finish(batch) if finish else batch, state_dir, "result")
     return write
 
 
 def start_report_stream(
     aggregated: DataFrame, state_dir: str, finish=None, available_now: bool = True
 ) -> StreamingQuery:
-    """Run a streaming aggregation in complete mode into ``state_dir/result``.
+    """Run a streaming aggregation in complete mode into the table ``result`` of ``state_dir``.
+
+    Each batch writes a new version, and readers change over when it is complete.
 
     ``available_now`` processes what has arrived and stops; otherwise the
     query keeps running and picks up new files as they land.
@@ -61,7 +63,7 @@ def start_report_stream(
     writer = (
         aggregated.writeStream.outputMode("complete")
         .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
-        .foreachBatch(_rewrite(os.path.join(state_dir, "result"), finish))
+        .foreachBatch(_rewrite(state_dir, finish))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

@@ -5,9 +5,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from branchlens.operators import receivables
 from branchlens.operators.prepare import prepare_students
 from branchlens.sources.tables import read_table
+from branchlens.sources.versions import current_folders, replace_table
 from branchlens.streaming import jobs
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
@@ -46,7 +50,7 @@ def test_revenue_by_day_stream_in_small_batches(spark, scratch_dir):
     state = os.path.join(scratch_dir, "state")
     q = start_report_stream(revenue_by_day_counts(stream), state)
     q.awaitTermination()
-    result = spark.read.parquet(os.path.join(state, "result"))
+    result = spark.read.parquet(current_folders(spark, state)["result"])
     batch = revenue_by_day_counts(rows)
     assert_same_rows([tuple(r) for r in result.collect()], [tuple(r) for r in batch.collect()])
 
@@ -59,3 +63,16 @@ def test_streaming_ingest_matches_batch_ingest(spark, scratch_dir):
     assert_same_rows([tuple(r) for r in stream_log.collect()], [tuple(r) for r in batch_log.collect()])
     again = jobs.streaming_ingest(spark, data_dir("sf0.001"), state_dir=os.path.join(scratch_dir, "s"))
     assert again.count() == stream_log.count()
+
+
+def test_readers_see_a_complete_result_during_an_update(spark, scratch_dir):
+    table = lambda *values: spark.createDataFrame([(v,) for v in values], "value int")
+    replace_table(table(1, 2), scratch_dir, "result")
+    opened = spark.read.parquet(current_folders(spark, scratch_dir)["result"])
+    failing = table(3).select(F.raise_error(F.lit("stopped")).cast("int").alias("value"))
+    with pytest.raises(Exception, match="stopped"):
+        replace_table(failing, scratch_dir, "result")
+    assert spark.read.parquet(current_folders(spark, scratch_dir)["result"]).count() == 2
+    replace_table(table(1, 2, 3), scratch_dir, "result")
+    assert opened.count() == 2
+    assert spark.read.parquet(current_folders(spark, scratch_dir)["result"]).count() == 3
