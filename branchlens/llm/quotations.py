@@ -4,8 +4,8 @@ Replies repeat earlier text behind ``>`` signs, one more for each time it was
 quoted. Every line is stripped of its signs and hashed in a normal form, and so are
 whole passages, alone and with the passage before them. These are looked up among
 what earlier messages of the same thread wrote themselves, and the message that
-wrote most of the least quoted text is the one replied to. Following these links gives each message its place in a conversation,
-and its text without the quotes.
+wrote most of the least quoted text is the one replied to. Following these links
+gives each message its place in a conversation, and its text without the quotes.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from branchlens.llm.storage import stored
 
 QUOTE = r"^(?:[ \t]*>)+[ \t]?"
-FEW_AUTHORS = 16  # a line that no more messages of a thread wrote makes each of them a candidate
 BLOCK_BITS = 12  # ids are searched in blocks of 2**12, so that common lines are spread over tasks
 
 
@@ -53,29 +52,47 @@ def _passages(lines: DataFrame) -> DataFrame:
     return runs.select("id", "thread", "level", "key", F.lit(False).alias("in_context")).unionByName(with_before)
 
 
+def _best_before(marks: DataFrame, place: list[str]) -> DataFrame:
+    """For rows without a ``value``, the largest one among rows of the same place with smaller ids, as ``best``.
+
+    ``place`` holds columns without nulls. Places of any size are spread over tasks by blocks of ids.
+    """
+    marks = marks.withColumn("block", F.shiftright("id", BLOCK_BITS))
+    near = Window.partitionBy(*place, "block").orderBy("id").rangeBetween(Window.unboundedPreceding, -1)
+    far = Window.partitionBy(*place).orderBy("block").rangeBetween(Window.unboundedPreceding, -1)
+    blocks = marks.groupBy(*place, "block").agg(F.max("value").alias("last")).withColumn("earlier", F.max("last").over(far))
+    blocks = blocks.where("earlier is not null").select(*place, "block", "earlier")
+    found = marks.withColumn("near", F.max("value").over(near)).where("value is null").join(blocks, [*place, "block"], "left")
+    best = F.greatest("near", "earlier")
+    return found.withColumn("best", best).where("best is not null").drop("near", "earlier", "block", "value")
+
+
 def _latest_authors(marks: DataFrame) -> DataFrame:
     """For everything quoted, the latest earlier message of the thread that wrote it."""
-    wrote = F.when(F.col("level") == 0, F.col("id"))
-    marks = marks.withColumn("block", F.shiftright("id", BLOCK_BITS))
-    place = ["thread", "key", "block"]
-    near = Window.partitionBy(*place).orderBy("id").rangeBetween(Window.unboundedPreceding, -1)
-    far = Window.partitionBy("thread", "key").orderBy("block").rangeBetween(Window.unboundedPreceding, -1)
-    blocks = marks.groupBy(*place).agg(F.max(wrote).alias("last")).withColumn("earlier", F.max("last").over(far))
-    blocks = blocks.where("earlier is not null").select(*[F.col(c).alias(f"of_{c}") for c in place], "earlier")
-    same = F.col("thread").eqNullSafe(F.col("of_thread")) & (F.col("key") == F.col("of_key")) & (F.col("block") == F.col("of_block"))
-    found = marks.withColumn("near", F.max(wrote).over(near)).where("level > 0").join(blocks, same, "left")
-    return found.select("id", "level", F.coalesce("near", "earlier").alias("parent"), "in_context").where("parent is not null")
-
-
-def _authors_of_rare_lines(lines: DataFrame) -> DataFrame:
-    """For quoted lines that few messages of the thread wrote, all earlier ones of them."""
-    written = lines.where("level = 0").select("thread", "key", "id").distinct()
-    rare = written.groupBy("thread", "key").agg(F.count("*").alias("n")).where(F.col("n") <= FEW_AUTHORS)
-    rare = rare.select(F.col("thread").alias("of_thread"), F.col("key").alias("of_key"))
-    same = F.col("thread").eqNullSafe(F.col("of_thread")) & (F.col("key") == F.col("of_key"))
-    authors = written.join(rare, same, "left_semi").select(F.col("thread").alias("of_thread"), F.col("key").alias("of_key"), F.col("id").alias("parent"))
-    found = lines.where("level > 0").join(authors, same & (F.col("parent") < F.col("id")))
-    return found.select("id", "level", "parent", F.lit(False).alias("in_context"))
+    found = _best_before(marks.withColumn("value", F.when(F.col("level") == 0, F.col("id"))), ["place"])
+    return found.select("id", "level", F.col("best").alias("parent"), "in_context")
+
+
+def _authors_of_rarest_line(lines: DataFrame) -> DataFrame:
+    """Of all earlier messages that wrote a quote's rarest known line, the one that wrote most of the quote, or the latest of them.
+
+    Quotes of the same lines are looked up once, so that a text which everyone writes
+    and quotes costs as many steps as it has authors, not authors times quotes.
+    """
+    written = lines.where("level = 0").select("place", "id").distinct()
+    known = written.groupBy("place").agg(F.count("*").alias("n"), F.min("id").alias("first"))
+    quoted = lines.where("level > 0").join(known, "place").where("first < id")
+    parts = F.array_sort(F.collect_list(F.struct("n", "place", "size")))
+    quotes = quoted.groupBy("id", "level").agg(parts.alias("parts")).withColumn("quote", F.xxhash64("parts"))
+    quotes = stored(quotes, "known-quotes")
+    kinds = quotes.groupBy("quote").agg(F.any_value("parts").alias("parts"))
+    authors = kinds.select("quote", F.col("parts")[0]["place"].alias("place")).join(written, "place").select("quote", "id")
+    wanted = kinds.select("quote", F.explode("parts").alias("part")).select("quote", "part.place", "part.size")
+    scores = authors.join(wanted, "quote").join(written, ["place", "id"]).groupBy("quote", "id").agg(F.sum("size").alias("size"))
+    scores = scores.select("quote", "id", F.lit(0).alias("level"), F.struct("size", "id").alias("value"))
+    asked = quotes.select("quote", "id", "level", F.lit(None).cast(scores.schema["value"].dataType).alias("value"))
+    found = _best_before(scores.unionByName(asked), ["quote"])
+    return found.select("id", "level", F.col("best.id").alias("parent"), F.lit(False).alias("in_context"))
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -84,14 +101,15 @@ def link_replies(messages: DataFrame) -> DataFrame:
     ``messages`` has ``id`` (unique, later ones larger), ``thread`` and ``text``.
     Only messages with a quoted line that an earlier one of the thread wrote appear.
     Of several authors the one that wrote most of the quote counts, then one whose own
-    quotes stand before it, then the latest. Of a line or passage that more than
-    ``FEW_AUTHORS`` messages wrote, only the latest is considered.
+    quotes stand before it, then the latest. Considered are all messages that wrote the
+    quote's rarest known line, and the latest that wrote any other line or passage of it.
     """
     lines = messages.select("id", "thread", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     lines = lines.select("id", "thread", "at", quote_level(F.col("line")).alias("level"), passage_key(F.col("line")).alias("key"), F.length("line").alias("size"))
     lines = stored(lines.where(F.col("key") != passage_key(F.lit(""))).distinct(), "message-lines")
+    place = F.xxhash64(F.col("thread").isNull(), "thread", "key")  # what was written, and in which thread
     marks = lines.select("id", "thread", "level", "key", F.lit(False).alias("in_context")).unionByName(_passages(lines))
-    found = _latest_authors(marks).unionByName(_authors_of_rare_lines(lines))
+    found = _latest_authors(marks.withColumn("place", place)).unionByName(_authors_of_rarest_line(lines.withColumn("place", place)))
     pairs = stored(found.groupBy("id", "level", "parent").agg(F.max("in_context").alias("in_context")), "reply-candidates")
     written = lines.where("level = 0").select(F.col("id").alias("parent"), "key").distinct()
     votes = lines.select("id", "level", "key", "size").join(pairs, ["id", "level"]).join(written, ["parent", "key"])
