@@ -6,6 +6,8 @@ document, with digests in place of long texts where those are only compared.
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,8 +40,10 @@ def sha256(text: Column) -> Column:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """Secret for pseudonyms from the session's settings; a fixed one that hides nothing if unset."""
-    return spark.conf.get(PSEUDONYM_KEY, "unset")
+    """Secret for pseudonyms from the session's settings; if unset, a random one that holds for the session."""
+    if not spark.conf.get(PSEUDONYM_KEY, ""):
+        spark.conf.set(PSEUDONYM_KEY, token_hex(32))
+    return spark.conf.get(PSEUDONYM_KEY)
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

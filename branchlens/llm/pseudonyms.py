@@ -22,7 +22,10 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 CHUNK = 64  # signs of a secret permuted together; half of them must hold less than the 256 bits of a hash
-SECRET_NAME = r"(?i:password|passwd|pwd|secret|token|api_?key)[=:]"
+NAME_WORD = r"(?i:password|passwd|pwd|secret|token|api[_-]?key|bearer)"
+# A name with its sign, as in name=value, name: value or "name": "value". Behind a colon and a space, or the word
+# bearer, prose may follow, so there only quoted values and those with a digit count.
+SECRET_NAME = rf"(?:{NAME_WORD}[\"']?(?: ?[=:] ?[\"']|[=:](?! )| ?= | ?: (?=\S*\d))|(?i:bearer) (?=\S*\d))"
 SECRET_PREFIX = r"(?:AKIA|ASIA|(?:sk|pk|ghp|gho|xox[abp])[-_])"
 FIRST_DAY, DAYS = date(1900, 1, 1), 73_049  # dates up to 2099-12-31
 
@@ -151,7 +154,7 @@ def _date(value: str, key: bytes) -> str | None:
 # What is looked for, in order of precedence; a match that a check rejects stays as it is.
 FORMATS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _email),
-    "secret": (SECRET_NAME + r"\S{6,}|\b(?!(?P<same>[0-9a-fA-F])(?P=same)*\b)[0-9a-fA-F]{32,}\b|\b(?:AKIA|ASIA)[0-9A-Z]{16}\b|\b(?:sk|pk|ghp|gho|xox[abp])[-_][A-Za-z0-9_-]{16,}", _secret),
+    "secret": (SECRET_NAME + r"(?:(?<=[\"'])[^\"'\s]{6,}|(?<![\"'])\S{6,})|\b(?!(?P<same>[0-9a-fA-F])(?P=same)*\b)[0-9a-fA-F]{32,}\b|\b(?:AKIA|ASIA)[0-9A-Z]{16}\b|\b(?:sk|pk|ghp|gho|xox[abp])[-_][A-Za-z0-9_-]{16,}", _secret),
     "iban": (r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _iban),
     "date": (
         r"(?<![\d./-])(?:\d{4}(?P<d1>[-/.])\d{1,2}(?P=d1)\d{1,2}|\d{1,2}(?P<d2>[-/.])\d{1,2}(?P=d2)\d{4})(?![\d/-])",
@@ -168,9 +171,9 @@ FORMATS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
 }
 ANY_FORMAT = re.compile("|".join(f"(?P<{name}>{source})" for name, (source, _) in FORMATS.items()))
 # Only runs of words with a digit, an @ or a secret's name or prefix can hold any of these; an account number may have
-# a word of four capitals.
-WORD = rf"\S*(?:[\d@]|{SECRET_NAME}|{SECRET_PREFIX})\S*"
-CANDIDATES = re.compile(rf"(?<!\S){WORD}(?: (?:{WORD}|[A-Z]{{4}}(?!\S)))*")
+# a word of four capitals, and a secret follow an equals sign or colon.
+WORD = rf"\S*(?:[\d@]|{NAME_WORD}|{SECRET_PREFIX})\S*"
+CANDIDATES = re.compile(rf"(?<!\S){WORD}(?: (?:{WORD}|[A-Z]{{4}}(?!\S)|[=:](?!\S)|(?<=[=:] )\S+))*")
 
 
 def pseudonymise(text: str, key: bytes) -> tuple[str, int]:

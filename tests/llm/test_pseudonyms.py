@@ -43,6 +43,18 @@ def test_secrets_of_any_length_and_without_digits(secret):
     assert not any(hidden[i : i + 8] == text[3:-5][-len(hidden) :][i : i + 8] for i in range(len(hidden) - 7))
 
 
+@pytest.mark.parametrize("before, secret, after", [
+    ('{"api_key": "', "correcthorse", '", "user": "bob"}'), ('{"api_key":"', "correcthorse", '","user":"bob"}'),
+    ("api_key = ", "correcthorse", " # set"), ("PASSWORD: ", "hunter2hunter", ""), ("password='", "correcthorse", "'"),
+    ("Authorization: Bearer ", "eyJhbGciOi9.x-y", " sent"), ("api-key : ", "a1b2c3d4", ""),
+])
+def test_secrets_in_files_and_headers(before, secret, after):
+    """Made-up secrets; only the value changes."""
+    text, count = p.pseudonymise(before + secret + after, KEY)
+    hidden = text[len(before) : len(before) + len(secret)]
+    assert count == 1 and text == before + hidden + after and hidden[:8] != secret[:8]
+
+
 def test_checks_still_pass():
     card = p.pseudonymise("4111111111111111", KEY)[0]
     assert p.luhn_valid(card) and not p.luhn_valid(p.pseudonymise("4111111111111112", KEY)[0])
@@ -50,7 +62,8 @@ def test_checks_still_pass():
 
 
 @pytest.mark.parametrize("text", ["", "version 3.0", "Licensed under CC BY-NC 4.0.", "in 2024 for 1,000.50", "99/99/2001",
-                                  "300.1.1.1", "000-12-3456", "GB30 NWBK 6016 1331 9268 19", "a @ b", "7 of 12"])
+                                  "300.1.1.1", "The secret: patience and practice", "a bearer of news", "her secret = love", "token 7 of the tokens",
+                                  "000-12-3456", "GB30 NWBK 6016 1331 9268 19", "a @ b", "7 of 12"])
 def test_other_text_stays(text):
     assert p.pseudonymise(text, KEY) == (text, 0)
 
