@@ -25,7 +25,6 @@ WEIGHTS = (1, 2, 3)  # given to the sources in order, over and over
 MAX_PASSES = 3
 BLOCKS = 4096  # blocks per source, at least
 SHARD_WORDS = 4_000_000  # some 25 MB of text; a task later reads a shard at once
-BROADCAST_BLOCKS = 1_000_000  # a plan of up to so many blocks (some 40 MB) is sent to every task
 SEED = 7
 
 
@@ -166,8 +165,7 @@ def plan_mix(
         "source", "block", "source_size", "target",
         F.coalesce("shards", F.array().cast("array<bigint>")).alias("shards"),
     )
-    plan = stored(plan, "mix-plan")
-    return sized, F.broadcast(plan) if len(names) * blocks <= BROADCAST_BLOCKS else plan, blocks
+    return sized, stored(plan, "mix-plan"), blocks
 
 
 def block_of(doc_id: Column, blocks: int, seed: int = SEED) -> Column:
