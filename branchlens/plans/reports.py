@@ -8,6 +8,7 @@ fields default to ``None`` (all).
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from branchlens.operators import (
     discounts,
     enrollment,
     executive,
+    forecast,
     narrative,
     options,
     receivables,
@@ -419,6 +421,14 @@ def open_balances(spark, tables_dir) -> DataFrame:
     return collection.open_balances(_current(spark, tables_dir), payments, discounts_given)
 
 
+def collection_forecast(spark, tables_dir, as_of: datetime = datetime(2025, 10, 1)) -> DataFrame:
+    """Chance that each debt known at ``as_of`` will be settled, for branches to decide whom to approach first."""
+    states = forecast.debt_states(read_table(spark, tables_dir, "enrollments"), as_of)
+    folder = run_folder(spark, "collection_forecast")
+    states.write.parquet(folder)
+    return forecast.collection_forecast(spark.read.schema(states.schema).parquet(folder))
+
+
 # ---- checks of the exports -------------------------------------------------------
 
 def unrecognised_codes(spark, tables_dir) -> DataFrame:
