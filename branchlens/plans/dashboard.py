@@ -143,12 +143,13 @@ def incremental_dashboard(
     known = versions.current_folders(spark, store)
     batches = {name.split("/")[0] for name in known if "/" in name}
     counted = [known[f"{batch}/files"] for batch in batches]
-    counted = spark.read.schema(FILES).parquet(*counted) if counted else spark.createDataFrame([], FILES)
+    counted = spark.read.schema(FILES).parquet(*counted) if counted else None
     new, files = {}, None
     for dataset, raw in RAW_NAMES.items():
-        rows = read_table(spark, tables_dir, raw)
-        done = counted.where(F.col("dataset") == dataset).select("source_file")
-        new[dataset] = rows.join(done, "source_file", "left_anti")
+        new[dataset] = read_table(spark, tables_dir, raw)
+        if counted is not None:  # without counted files, a join would only gather each file's rows in one task
+            done = counted.where(F.col("dataset") == dataset).select("source_file")
+            new[dataset] = new[dataset].join(done, "source_file", "left_anti")
         part = new[dataset].select(F.lit(dataset).alias("dataset"), "source_file").distinct()
         files = part if files is None else files.union(part)
 

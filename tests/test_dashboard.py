@@ -16,6 +16,7 @@ from branchlens.sources import versions
 from branchlens.sources.tables import read_table
 from tests.compare import same_value
 from tests.conftest import data_dir
+from tests.test_plans import plan
 
 SELECTIONS = [{}, {"year": "2425", "branch": "NF Halim"}]
 SCOPES = {"transactions": ["year", "branch"], "discounts": ["branch", "discount"], "year_comparison": ["branch", "district", "village"]}
@@ -77,3 +78,11 @@ def test_exports_that_arrive_in_turn_give_the_whole_dashboard(spark, tmp_path, m
     again = incremental_dashboard(spark, second, store, branch="NF Halim")
     assert_same(as_rows(again), as_rows(whole))
     assert os.path.exists(versions.current_folders(spark, store)["reports"])
+
+
+def test_first_exports_are_summed_where_they_are_read(spark, tmp_path, monkeypatch):
+    seen = []
+    monkeypatch.setattr(dashboard, "write_sums", lambda prepared, _: seen.append(prepared) or 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        incremental_dashboard(spark, data_dir("odd"), str(tmp_path / "store"))
+    assert all("Exchange" not in plan(getattr(seen[0], dataset)) for dataset in RAW_NAMES)
