@@ -28,7 +28,7 @@ from branchlens.operators import (
     yearly,
 )
 from branchlens.plans.prepared import PREPARE, RAW_NAMES, Prepared
-from branchlens.plans.sums import SUMS, DashboardSums, write_sums
+from branchlens.plans.sums import SPLIT_FROM, SUMS, DashboardSums, write_sums
 from branchlens.selection import Selection
 from branchlens.sources import versions
 from branchlens.sources.tables import read_table, table_path
@@ -40,7 +40,9 @@ FILES = "dataset string, source_file string"
 def tab_reports(sums: DashboardSums, sel: Selection) -> list[tuple[str, str, DataFrame]]:
     """Every report of the seven tabs as ``(tab, report, frame)``."""
     trx = sel.transactions(sums.transactions)
+    by_time = sel.transactions(sums.payment_times)
     stu = sel.students(sums.students)
+    by_grade = sel.students(sums.grades)
     by_school = sel.students(sums.schools)
     dis = sel.discounts(sums.discounts)
     years = sel.students_all_years(sums.students)
@@ -52,22 +54,22 @@ def tab_reports(sums: DashboardSums, sel: Selection) -> list[tuple[str, str, Dat
     return [
         ("all", "available_reports", availability.available_reports(sums.transactions, sums.students, sums.discounts, sel)),
         ("transactions", "transaction_cards", cards.transaction_cards(trx_kpis, sel.year)),
-        ("transactions", "daily_revenue", revenue.daily_revenue(trx)),
+        ("transactions", "daily_revenue", revenue.daily_revenue(by_time)),
         ("transactions", "revenue_by_payment_method", revenue.revenue_by_payment_method(trx)),
         ("transactions", "transactions_by_category", revenue.transactions_by_category(trx)),
         ("students", "student_cards", cards.student_cards(stu_kpis)),
-        ("students", "students_by_category", enrollment.students_by_category(stu)),
-        ("students", "students_by_grade", enrollment.students_by_grade(stu)),
+        ("students", "students_by_category", enrollment.students_by_category(by_grade)),
+        ("students", "students_by_grade", enrollment.students_by_grade(by_grade)),
         ("schools_areas", "top_schools", schools.top_schools(by_school, 10)),
         ("schools_areas", "students_by_school_branch", schools.students_by_school_branch(by_school)),
-        ("schools_areas", "grade_share_by_district", schools.grade_share_by_district(stu)),
-        ("schools_areas", "grade_share_by_village", schools.grade_share_by_village(stu)),
+        ("schools_areas", "grade_share_by_district", schools.grade_share_by_district(by_grade)),
+        ("schools_areas", "grade_share_by_village", schools.grade_share_by_village(by_grade)),
         ("discounts", "discount_cards", cards.discount_cards(dis_kpis)),
         ("discounts", "discounts_by_type", discounts.discounts_by_type(dis)),
         ("discounts", "discounts_by_branch", discounts.discounts_by_branch(dis)),
         ("year_comparison", "enrollment_by_year", yearly.enrollment_by_year(years)),
         ("year_comparison", "finance_by_year_long", yearly.finance_by_year_long(years)),
-        ("year_comparison", "category_by_year", yearly.category_by_year(years)),
+        ("year_comparison", "category_by_year", yearly.category_by_year(sel.students_all_years(sums.grades))),
         ("year_comparison", "year_recap", yearly.year_recap(years)),
         ("payment_status", "payment_status_cards", cards.payment_status_cards(status_kpis)),
         ("payment_status", "payment_status_drilldown", receivables.payment_status_drilldown(stu, sel)),
@@ -121,7 +123,7 @@ def dashboard_refresh(
     The note of their sources is written last.
     """
     base = prepared_dir or run_folder(spark, "dashboard_refresh")
-    marker, state = os.path.join(base, "built_from"), source_state(spark, tables_dir)
+    marker, state = os.path.join(base, "built_from"), "\n".join([source_state(spark, tables_dir), *SUMS])
     folders = {name: os.path.join(base, name) for name in SUMS}
     if _built_from(spark, marker) != state:
         spark.createDataFrame([("",)], "value string").coalesce(1).write.mode("overwrite").text(marker)
@@ -158,7 +160,8 @@ def incremental_dashboard(
     path = lambda name: os.path.join(store, added[f"{batch}/{name}"])
     files.write.parquet(path("files"))
     write_sums(Prepared(**{dataset: PREPARE[dataset](rows) for dataset, rows in new.items()}), {name: path(name) for name in SUMS})
-    parts = [{name: known[f"{earlier}/{name}"] for name in SUMS} for earlier in batches]
+    held = lambda earlier, name: known.get(f"{earlier}/{name}") or known[f"{earlier}/{SPLIT_FROM[name]}"]
+    parts = [{name: held(earlier, name) for name in SUMS} for earlier in batches]
     sums = DashboardSums.read(spark, [*parts, {name: path(name) for name in SUMS}])
     reports = refresh(sums, Selection(year, branch, district, village, discount))
     added["reports"] = versions.new_folder("reports")

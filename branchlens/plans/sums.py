@@ -1,8 +1,9 @@
 """Partial sums of the prepared tables, from which every dashboard report can be made.
 
 Sums of different exports add up, so each load stores its own and reports read them
-all. Schools are summed apart: together with the other keys they would leave nearly
-as many rows as there are students.
+all. Times of payment, grades and schools are summed apart: together with the other
+keys they would leave nearly as many rows as there are payments or students, and most
+reports need none of them.
 """
 
 from __future__ import annotations
@@ -21,11 +22,15 @@ AREA = ["academic_year", "branch", "district", "village"]
 FEES = ["package_fee", "total_paid", "balance"]
 # For each table of sums: the prepared table it is made from, its keys, the sums, and the columns whose values are counted.
 SUMS: dict[str, tuple[str, list[str], list[str], list[str]]] = {
-    "transactions": ("transactions", ["academic_year", "branch", "category", "payment_method", "paid_at"], ["amount"], ["amount"]),
-    "students": ("students", [*AREA, "grade", "category", "payment_status"], FEES, ["student_no", "package_fee"]),
+    "transactions": ("transactions", ["academic_year", "branch", "category", "payment_method"], ["amount"], ["amount"]),
+    "payment_times": ("transactions", ["academic_year", "branch", "paid_at"], ["amount"], []),
+    "students": ("students", [*AREA, "payment_status"], FEES, ["student_no", "package_fee"]),
+    "grades": ("students", [*AREA, "grade", "category"], [], []),
     "schools": ("students", [*AREA, "school"], FEES, []),
     "discounts": ("discounts", ["branch", "discount_name"], ["discount_amount"], ["discount_amount"]),
 }
+# Loads stored before these tables were split off hold their keys and sums in another one.
+SPLIT_FROM = {"payment_times": "transactions", "grades": "students"}
 
 
 def write_sums(p: Prepared, folders: Mapping[str, str]) -> None:
@@ -44,7 +49,9 @@ class DashboardSums:
     """The tables of sums, over any number of loads."""
 
     transactions: DataFrame
+    payment_times: DataFrame
     students: DataFrame
+    grades: DataFrame
     schools: DataFrame
     discounts: DataFrame
 

@@ -9,9 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from branchlens.operators import availability
+from branchlens.operators.common import partial_sums
 from branchlens.plans import dashboard, reports
 from branchlens.plans.dashboard import dashboard_refresh, incremental_dashboard
-from branchlens.plans.prepared import RAW_NAMES
+from branchlens.plans.prepared import RAW_NAMES, Prepared
+from branchlens.plans.sums import SUMS, DashboardSums, write_sums
+from branchlens.selection import Selection
 from branchlens.sources import versions
 from branchlens.sources.tables import read_table
 from tests.compare import same_value
@@ -86,3 +89,32 @@ def test_first_exports_are_summed_where_they_are_read(spark, tmp_path, monkeypat
     with pytest.raises(ZeroDivisionError):
         incremental_dashboard(spark, data_dir("odd"), str(tmp_path / "store"))
     assert all("Exchange" not in plan(getattr(seen[0], dataset)) for dataset in RAW_NAMES)
+
+
+def test_only_reports_that_need_times_or_grades_read_them(spark, tmp_path):
+    folders = {name: str(tmp_path / name) for name in SUMS}
+    write_sums(Prepared.load(spark, data_dir("odd")), folders)
+    reports_of = dashboard.tab_reports(DashboardSums.read(spark, [folders]), Selection())
+    reading = lambda table: {name for _, name, frame in reports_of if any(f"/{table}/" in file for file in frame.inputFiles())}
+    assert reading("payment_times") == {"daily_revenue"}
+    assert reading("grades") == {
+        "students_by_category", "students_by_grade", "grade_share_by_district", "grade_share_by_village", "category_by_year",
+    }
+    assert "paid_at" not in spark.read.parquet(folders["transactions"]).columns
+
+
+def test_loads_stored_with_times_and_grades_in_one_table_still_count(spark, tmp_path):
+    store, prepared = str(tmp_path / "store"), Prepared.load(spark, data_dir("odd"))
+    more, held = {"transactions": ["paid_at"], "students": ["grade", "category"]}, {}
+    for name in ("transactions", "students", "schools", "discounts"):
+        source, keys, *columns = SUMS[name]
+        held[f"first/{name}"] = versions.new_folder(name)
+        rows = partial_sums(getattr(prepared, source), [*keys, *more.get(name, [])], *columns)
+        rows.write.parquet(os.path.join(store, held[f"first/{name}"]))
+    held["first/files"] = versions.new_folder("files")
+    for dataset, raw in RAW_NAMES.items():
+        files = read_table(spark, data_dir("odd"), raw).select(F.lit(dataset).alias("dataset"), "source_file").distinct()
+        files.write.mode("append").parquet(os.path.join(store, held["first/files"]))
+    versions.commit(spark, store, held)
+    again = incremental_dashboard(spark, data_dir("odd"), store)
+    assert_same(as_rows(again), as_rows(dashboard_refresh(spark, data_dir("odd"))))
