@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -81,16 +83,27 @@ def tab_reports(sums: DashboardSums, sel: Selection) -> list[tuple[str, str, Dat
     ]
 
 
-def refresh(sums: DashboardSums, sel: Selection) -> DataFrame:
-    """All reports of a selection as one ``(tab, report, row)`` table."""
-    out = None
+def refresh(sums: DashboardSums, sel: Selection) -> dict[str, DataFrame]:
+    """All reports of a selection, per tab as one ``(tab, report, row)`` table."""
+    tabs: dict[str, DataFrame] = {}
     for tab, name, frame in tab_reports(sums, sel):
         rows = frame.select(
             F.lit(tab).alias("tab"), F.lit(name).alias("report"),
             F.to_json(F.struct(*frame.columns)).alias("row"),
         )
-        out = rows if out is None else out.unionByName(rows)
-    return out
+        tabs[tab] = tabs[tab].unionByName(rows) if tab in tabs else rows
+    return tabs
+
+
+def write_reports(tabs: Mapping[str, DataFrame], path: str) -> DataFrame:
+    """Store the reports in a new folder and read them from there.
+
+    Each tab is a job of its own: whenever a stage ends, Spark plans the rest of its job
+    anew, which for all reports at once takes more of the driver than the reports themselves.
+    """
+    for rows in tabs.values():
+        rows.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def source_state(spark: SparkSession, tables_dir: str) -> str:
@@ -129,7 +142,8 @@ def dashboard_refresh(
         spark.createDataFrame([("",)], "value string").coalesce(1).write.mode("overwrite").text(marker)
         write_sums(Prepared.load(spark, tables_dir), folders)
         spark.createDataFrame([(state,)], "value string").coalesce(1).write.mode("overwrite").text(marker)
-    return refresh(DashboardSums.read(spark, [folders]), Selection(year, branch, district, village, discount))
+    tabs = refresh(DashboardSums.read(spark, [folders]), Selection(year, branch, district, village, discount))
+    return reduce(DataFrame.unionByName, tabs.values())
 
 
 def incremental_dashboard(
@@ -163,8 +177,7 @@ def incremental_dashboard(
     held = lambda earlier, name: known.get(f"{earlier}/{name}") or known[f"{earlier}/{SPLIT_FROM[name]}"]
     parts = [{name: held(earlier, name) for name in SUMS} for earlier in batches]
     sums = DashboardSums.read(spark, [*parts, {name: path(name) for name in SUMS}])
-    reports = refresh(sums, Selection(year, branch, district, village, discount))
     added["reports"] = versions.new_folder("reports")
-    reports.write.parquet(os.path.join(store, added["reports"]))
+    reports = write_reports(refresh(sums, Selection(year, branch, district, village, discount)), os.path.join(store, added["reports"]))
     versions.commit(spark, store, added)
-    return spark.read.schema(reports.schema).parquet(os.path.join(store, added["reports"]))
+    return reports

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchlens.plans.dashboard import refresh
+from branchlens.plans.dashboard import refresh, write_reports
 from branchlens.plans.ingest_jobs import EXPORT_FOLDER
 from branchlens.plans.prepared import PREPARE, Prepared, write_prepared
 from branchlens.plans.sums import SUMS, DashboardSums, write_sums
@@ -86,7 +86,7 @@ def dashboard_from_exports(
     folders |= {f"{name}_sums": versions.new_folder(f"{name}_sums") for name in SUMS}
     sums = {name: os.path.join(base, folders[f"{name}_sums"]) for name in SUMS}
     write_sums(prepared, sums)
-    reports = refresh(DashboardSums.read(spark, [sums]), Selection(year, branch, district, village, discount))
-    reports.write.parquet(os.path.join(base, folders["reports"]))
+    tabs = refresh(DashboardSums.read(spark, [sums]), Selection(year, branch, district, village, discount))
+    reports = write_reports(tabs, os.path.join(base, folders["reports"]))
     versions.commit(spark, base, folders)
-    return spark.read.schema(reports.schema).parquet(os.path.join(base, folders["reports"]))
+    return reports

@@ -118,3 +118,10 @@ def test_loads_stored_with_times_and_grades_in_one_table_still_count(spark, tmp_
     versions.commit(spark, store, held)
     again = incremental_dashboard(spark, data_dir("odd"), store)
     assert_same(as_rows(again), as_rows(dashboard_refresh(spark, data_dir("odd"))))
+
+
+def test_each_tab_is_stored_by_a_job_of_its_own(spark, tmp_path):
+    row = lambda tab: spark.createDataFrame([(tab, "report", "{}")], "tab string, report string, row string")
+    stored = dashboard.write_reports({tab: row(tab) for tab in ("students", "discounts")}, str(tmp_path / "reports"))
+    tabs = stored.groupBy(F.input_file_name()).agg(F.collect_set("tab").alias("tabs")).where("size(tabs) > 0").collect()
+    assert sorted(r.tabs for r in tabs) == [["discounts"], ["students"]]
