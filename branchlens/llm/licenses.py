op7_license_scan: look license rules up by the words of a text

Symptom: The scan took 363 CPU seconds per GB, 350 of them in Python.
Evidence: A profile over 25 MB of text shows 5.8 of 7.4 s in detect, nearly all of it searching each text for some 130 keywords in turn; the rules' patterns take about 1 s. Parts of other words called for rules too, such as "mit" in "permit". The three fixed notices took 1.3 s, as their patterns try every place of a text.
Fix: One pass over a text's words finds the rules to try. Notices are searched by pattern only where their words occur. The rules and their patterns are as before, and so are the results.
Effect: at 0.6 GB of input CPU 431 -> 145 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 33 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3647 -> 728 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 84 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 175 -> 96 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,7 +1,7 @@
 """License detection by ordered signature rules.
 
 A text is reduced to its words, and every rule is a regular expression over
-them. Only rules whose keyword occurs in the text are run. Where detections
+them. Only rules of which a keyword is among the text's words are run. Where detections
 overlap, one that lies within another of at least its priority is dropped, so
 "gpl 3" wins over the bare "gpl" inside it. Licenses are found by name, by
 identifier and by the wording of their texts. The notices in ``NOTICES`` are
@@ -11,7 +11,8 @@ always reported.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -146,7 +147,7 @@ TOP_PRIORITY = 4
 
 
 class Rule(NamedTuple):
-    """A signature; it is tried where ``needed`` and one of ``keywords`` occur."""
+    """A signature; it is tried where ``needed`` and one of ``keywords`` occur. A match has a keyword as a whole word."""
 
     label: str
     priority: int
@@ -168,9 +169,15 @@ def _whole_words(pattern: str) -> re.Pattern:
     return re.compile(f"(?<![^ ])(?:{pattern})(?![^ ])".encode())
 
 
+def first_words(code: str) -> list[str]:
+    """The words an identifier can begin with: its version may be joined to its name, as in "gplv3"."""
+    name, version = re.match(r"([a-z0-9]+)(?: \?v\?(\d))?", code).groups()
+    return [name, f"{name}{version}", f"{name}v{version}"] if version else [name]
+
+
 def build_rules() -> list[Rule]:
     """Rules per license for each way of stating it, its wording and its bare name, strongest first."""
-    families = [(label, (keyword, re.match("[a-z0-9]+", code)[0]), name, code) for label, keyword, name, code in FAMILIES]
+    families = [(label, (keyword, *first_words(code)), name, code) for label, keyword, name, code in FAMILIES]
     for terms, wording in CC_TERMS.items():
         for version in CC_VERSIONS:
             code, spoken = f"cc {terms.replace('-', ' ')}", version.replace(".", " ")
@@ -182,12 +189,13 @@ def build_rules() -> list[Rule]:
             pattern = wording.format(name=name, identifier=f"(?:{code})")
             rules.append(Rule(label, priority, needed.encode(), tuple(k.encode() for k in keywords), _whole_words(pattern)))
     for label, needed, wording in TEXTS:
-        rules.append(Rule(label, TEXT_PRIORITY, needed.encode(), (b"",), _whole_words(wording)))
-    unversioned = UNVERSIONED + [
-        (f"cc-{terms}", "c", f"cc {terms.replace('-', ' ')}|creative commons {wording}") for terms, wording in CC_TERMS.items()
-    ]
-    for label, needed, wording in unversioned:
-        rules.append(Rule(label, NOTICE_PRIORITY, needed.encode(), (b"cc ", b"creative") if needed == "c" else (b"",), _whole_words(wording)))
+        keyword = max(needed.split(), key=len)
+        rules.append(Rule(label, TEXT_PRIORITY, needed.encode(), (keyword.encode(),), _whole_words(wording)))
+    for label, keyword, wording in UNVERSIONED:
+        rules.append(Rule(label, NOTICE_PRIORITY, b"", (keyword.encode(),), _whole_words(wording)))
+    for terms, wording in CC_TERMS.items():
+        pattern = _whole_words(f"cc {terms.replace('-', ' ')}|creative commons {wording}")
+        rules.append(Rule(f"cc-{terms}", NOTICE_PRIORITY, b"", (b"cc", b"creative"), pattern))
     return sorted(rules, key=lambda rule: -rule.priority)
 
 
@@ -202,7 +210,21 @@ def word_places(words: bytes) -> Callable[[int], int]:
     return lambda at: int(np.searchsorted(spaces, at))
 
 
-def detect(words: bytes, rules: list[Rule]) -> list[Detection]:
+def rules_by_keyword(rules: Iterable[Rule]) -> dict[bytes, list[Rule]]:
+    """The rules to try for each keyword."""
+    found: dict[bytes, list[Rule]] = defaultdict(list)
+    for rule in rules:
+        for keyword in rule.keywords:
+            found[keyword].append(rule)
+    return found
+
+
+def rules_for(words: bytes, by_keyword: dict[bytes, list[Rule]]) -> set[Rule]:
+    """Rules that can apply to a text. One pass over its words finds them, however many rules there are."""
+    return {rule for keyword in by_keyword.keys() & words.split() for rule in by_keyword[keyword]}
+
+
+def detect(words: bytes, rules: Iterable[Rule]) -> list[Detection]:
     """Licenses stated in a text, strongest first; contained detections of no higher priority are dropped."""
     found: list[Detection] = []
     occurs: dict[bytes, bool] = {}
@@ -234,7 +256,8 @@ def outermost(found: list[Detection]) -> Iterator[Detection]:
 
 def notices(words: bytes, patterns: dict[str, re.Pattern]) -> list[Detection]:
     """All places of the fixed notices."""
-    matches = [(label, match) for label, pattern in patterns.items() for match in pattern.finditer(words)]
+    stated = {label: pattern for label, pattern in patterns.items() if NOTICES[label].encode() in words}
+    matches = [(label, match) for label, pattern in stated.items() for match in pattern.finditer(words)]
     place = word_places(words) if matches else None
     return [Detection(label, NOTICE_PRIORITY, place(m.start()), place(m.end()) + 1) for label, m in matches]
 
@@ -251,14 +274,14 @@ def license_scan(text: Column) -> Column:
     """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        rules = build_rules()
+        by_keyword = rules_by_keyword(build_rules())
         fixed = {label: _whole_words(phrase) for label, phrase in NOTICES.items()}
         found = lambda detections: [{"label": d.label, "start": d.start} for d in detections]
         for texts in batches:
             rows = []
             for value in texts:
                 words = words_of(value.as_py() or "")
-                base, more = notices(words, fixed), detect(words, rules)
+                base, more = notices(words, fixed), detect(words, rules_for(words, by_keyword))
                 score = max((d.priority for d in (*base, *more)), default=0) / TOP_PRIORITY
                 n_words = words.count(b" ") + 1 if words else 0
                 rows.append({"n_words": n_words, "notices": found(base), "licenses": found(more), "score": score})

@@ -93,3 +93,19 @@ def test_a_long_text_full_of_license_names():
     start = time.process_time()
     assert {"mit", "apache-2.0"} <= labels_in(text)
     assert time.process_time() - start < 60
+
+
+@pytest.mark.parametrize("text", [
+    *STATED, "Under GPLv3, GPL2 or gpl v1", "License: LGPLv2.1 / lgpl3", "under AGPLv3.0", "license agpl3", "SPDX-License-Identifier: GPLv2",
+    "Each contributor hereby grants to you a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license",
+    "Altered source versions must be plainly marked as such", "Creative Commons Attribution-NonCommercial", "licensed under the BSD",
+])
+def test_rules_found_by_keyword_detect_as_much_as_all_rules(text):
+    rules, words = licenses.build_rules(), licenses.words_of(text)
+    everywhere = [rule._replace(needed=b"", keywords=(b"",)) for rule in rules]
+    assert licenses.detect(words, licenses.rules_for(words, licenses.rules_by_keyword(rules))) == licenses.detect(words, everywhere)
+
+
+def test_words_that_only_contain_a_keyword_call_for_no_rule():
+    words = licenses.words_of("We permit a simple example: reopened, generally, discreet.")
+    assert not licenses.rules_for(words, licenses.rules_by_keyword(licenses.build_rules()))
