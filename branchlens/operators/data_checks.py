overlapping_exports: shuffle the rows once, by item

Symptom: Finding files that overlap shuffled 225 MB for 0.10 GB of exports.
Evidence: Rows were shuffled by file and item to drop repeated ones, then again by item. Sizes of files were counted from another read and shuffle of the same rows. These two kinds of shuffle made up nearly all of the volume.
Fix: One shuffle by item gathers the set of files that hold it, already combined within each task. Sizes and pairs both come from the counted sets of files.
Effect: at 1 GB of input CPU 535 -> 302 s, shuffle 2.36 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.31 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 403 -> 101 MB; at 6 GB of input CPU 2246 -> 1163 s, shuffle 14.78 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 1.88 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 470 -> 101 MB; with hot keys, at 1 GB of input CPU 516 -> 305 s, shuffle 2.36 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.31 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 403 -> 101 MB.

@@ -62,19 +62,18 @@ def name_spellings(df: DataFrame, dataset: str, fields: Sequence[str]) -> DataFr
 def overlapping_exports(df: DataFrame, dataset: str, item: str) -> DataFrame:
     """Pairs of files that hold the same items, with the sizes of both and of their overlap.
 
-    Items that lie in exactly the same files are counted first. Pairs are then made
-    once for each such set of files, not for each item.
+    The rows are shuffled once, to find the files of each item. Items that lie in exactly
+    the same files are then counted. Sizes and pairs are made once for each such set of
+    files, not for each item.
     """
-    held = df.where(F.col(item).isNotNull()).select("source_file", F.col(item).alias("item")).distinct()
-    sets = held.groupBy("item").agg(F.sort_array(F.collect_list("source_file")).alias("files"))
-    sets = sets.groupBy("files").agg(F.count("*").alias("n"))
-    later = lambda file, at: F.transform(
-        F.slice("files", at + 2, F.size("files")), lambda other: F.struct(file.alias("file_a"), other.alias("file_b"))
-    )
-    pairs = sets.where(F.size("files") > 1).select("n", F.explode(F.transform("files", later)).alias("pairs"))
-    shared = pairs.select("n", F.inline("pairs")).groupBy("file_a", "file_b").agg(F.sum("n").alias("shared"))
-    sizes = held.groupBy("source_file").agg(F.count("*").alias("items"))
-    of = lambda side: sizes.select(F.col("source_file").alias(f"file_{side}"), F.col("items").alias(f"items_{side}"))
+    held = df.where(F.col(item).isNotNull()).groupBy(item).agg(F.sort_array(F.collect_set("source_file")).alias("files"))
+    sets = held.groupBy("files").agg(F.count("*").alias("n"))
+    each = sets.select("n", "files", F.posexplode("files").alias("at", "file_a"))
+    later = F.slice("files", F.col("at") + 2, F.size("files"))
+    pairs = each.select("n", "file_a", F.explode(later).alias("file_b"))
+    shared = pairs.groupBy("file_a", "file_b").agg(F.sum("n").alias("shared"))
+    sizes = each.groupBy("file_a").agg(F.sum("n").alias("items"))
+    of = lambda side: sizes.select(F.col("file_a").alias(f"file_{side}"), F.col("items").alias(f"items_{side}"))
     return shared.join(of("a"), "file_a").join(of("b"), "file_b").select(
         F.lit(dataset).alias("dataset"), "file_a", "file_b", "items_a", "items_b", "shared",
         (F.col("shared") / F.least("items_a", "items_b") * 100.0).alias("overlap_pct"),
